@@ -61,3 +61,24 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     local = bucketed.withColumn("__r", F.row_number().over(first)).filter(F.col("__r") <= k).drop("__r", "__spread")
     final = Window.partitionBy(*group).orderBy(*order)
     return local.withColumn(rank, F.row_number().over(final)).filter(F.col(rank) <= k)
+
+
+def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows that come earlier under ``order``.
+
+    ``order`` must be unique. Rows are range-partitioned on it and checkpointed;
+    the maximum of every earlier range (one row per range) is combined with a
+    running maximum inside the row's own range.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = checkpoint(df.repartitionByRange(n, F.col(order)).withColumn(_PART, F.spark_partition_id()))
+    per_range = (ranged.groupBy(_PART).agg(F.max(value).alias("__range_max"))
+                 .withColumn("__before_range", F.max("__range_max").over(
+                     Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)))
+                 .select(_PART, "__before_range"))
+    inside = Window.partitionBy(_PART).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("__before_row", F.max(value).over(inside))
+            .join(F.broadcast(per_range), _PART)
+            .withColumn(out, F.greatest("__before_row", "__before_range"))
+            .drop(_PART, "__before_row", "__before_range"))
