@@ -2,65 +2,69 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import glob
 import math
 import os
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 
-def duck(folder: str, sql: str) -> pd.DataFrame:
+def duck_connection(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duck(folder: str, sql: str):
+    return duck_connection(folder).execute(sql).df()
+
+
+def duck_rows(folder: str, sql: str):
+    cur = duck_connection(folder).execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
 def _norm(value, digits):
     if value is None:
         return None
+    if isinstance(value, bool):
+        return value
+    if isinstance(value, decimal.Decimal):
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
         if math.isinf(value):
             return value
-        return round(value, digits)
-    if isinstance(value, (np.floating,)):
-        return _norm(float(value), digits)
-    if isinstance(value, (np.integer,)):
-        return int(value)
-    if isinstance(value, (np.bool_,)):
-        return bool(value)
-    if isinstance(value, pd.Timestamp):
+        return float(f"{value:.{digits}g}") if value != 0 else 0.0
+    if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
-            value = value.tz_convert("UTC").tz_localize(None)
-        return value.to_pydatetime()
-    if isinstance(value, (list, tuple, np.ndarray)):
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v, digits) for v in value)
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
+    if hasattr(value, "asDict"):
         return tuple(_norm(v, digits) for v in value)
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
     return value
 
 
-def rows(df: pd.DataFrame, digits: int) -> list:
-    out = []
-    for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(v, digits) for v in rec))
+def normalized(rows, digits: int) -> list:
+    out = [tuple(_norm(v, digits) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
 
 
-def assert_matches(spark_df, folder: str, sql: str, digits: int = 6) -> None:
-    got = spark_df.toPandas()
-    want = duck(folder, sql)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows(got, digits), rows(want, digits)
+def assert_matches(spark_df, folder: str, sql: str, digits: int = 9) -> None:
+    got_cols, got = spark_df.columns, spark_df.collect()
+    want_cols, want = duck_rows(folder, sql)
+    assert list(got_cols) == list(want_cols), (got_cols, want_cols)
+    g, w = normalized(got, digits), normalized(want, digits)
     assert len(g) == len(w), (len(g), len(w))
     bad = [(a, b) for a, b in zip(g, w) if a != b]
-    assert not bad, bad[:5]
+    assert not bad, bad[:3]
