@@ -375,3 +375,9 @@ APPROX_TOP_TERMS_SQL = _PARSED + _LEMMAS + """
 )
 SELECT label, lemma, messages, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 20
 """
+
+
+def message_tagged_lemmas(spark: SparkSession, folder: str) -> DataFrame:
+    """Word tokens of each valid message with a coarse part-of-speech tag and the base form it implies."""
+    valid = valid_messages(spark, folder)
+    return tfeat.tagged_lemmas(valid, text.word_tokens("content"), read_table(spark, folder, "word_forms"))

@@ -80,3 +80,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def sized_partitions(rows: int, rows_per_partition: int = 200_000, cap: int | None = None) -> int:
+    """Partition count for ``rows`` rows at about ``rows_per_partition`` each (at least 1)."""
+    n = max(1, -(-rows // rows_per_partition))
+    return min(n, cap) if cap else n
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """Cache ``df`` in as many partitions as its size needs.
+
+    Iterative fits run one job per iteration; small inputs spread over many
+    partitions spend their time scheduling tasks, large ones keep their
+    parallelism.
+    """
+    rows = df.count()
+    n = sized_partitions(rows, rows_per_partition)
+    current = df.rdd.getNumPartitions()
+    shaped = df.coalesce(n) if n < current else df
+    return shaped.cache()
