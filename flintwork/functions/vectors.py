@@ -51,3 +51,51 @@ def nearest(vec: Column, centres: Sequence[Sequence[float]]) -> tuple[Column, Co
     dists = F.array(*[squared_distance(vec, F.array(*[F.lit(float(x)) for x in c])) for c in centres])
     best = F.array_min(dists)
     return (F.array_position(dists, best) - 1).cast("int"), best
+
+
+def filled(n: int, value: float = 0.0) -> Column:
+    """A vector of ``n`` copies of ``value`` (zeros by default)."""
+    return F.array_repeat(F.lit(float(value)), n) if n > 0 else F.array().cast("array<double>")
+
+
+def tabulate(n: int, fn) -> Column:
+    """Vector whose element i is ``fn(i)`` for i = 0..n-1 (``fn`` maps a Column to a Column)."""
+    if n <= 0:
+        return F.array().cast("array<double>")
+    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: fn(i).cast("double"))
+
+
+def arange(start: float, stop: float, step: float = 1.0) -> Column:
+    """start, start + step, ... up to but excluding ``stop``."""
+    import math
+    n = max(0, math.ceil((stop - start) / step))
+    return tabulate(n, lambda i: F.lit(start) + i * F.lit(step))
+
+
+def linspace(lo: float, hi: float, n: int) -> Column:
+    """``n`` evenly spaced values from ``lo`` to ``hi``, both ends included."""
+    if n == 1:
+        return F.array(F.lit(float(lo)))
+    return tabulate(n, lambda i: F.lit(lo) + i * F.lit((hi - lo) / (n - 1)))
+
+
+def add(a: Column, b: Column) -> Column:
+    """Element-wise sum; arrays of different length raise an error."""
+    return F.when(F.size(a) == F.size(b), F.zip_with(a, b, lambda x, y: x + y)).otherwise(
+        F.raise_error(F.lit("vector length mismatch")))
+
+
+def scalar_op(vec: Column, op: str, x: float) -> Column:
+    """Add, subtract, multiply or divide every element by a scalar ('div' truncates toward zero)."""
+    ops = {"+": lambda v: v + F.lit(x), "-": lambda v: v - F.lit(x), "*": lambda v: v * F.lit(x),
+           "/": lambda v: F.try_divide(v, F.lit(x)), "div": lambda v: (v / F.lit(x)).cast("long")}
+    return F.transform(vec, ops[op])
+
+
+def cast_elements(vec: Column, element_type: str) -> Column:
+    return vec.cast(f"array<{element_type}>")
+
+
+def stack_columns(*vecs: Column) -> Column:
+    """Rows of the matrix whose columns are the given vectors, as an array of structs (one per row)."""
+    return F.arrays_zip(*vecs)

@@ -124,3 +124,45 @@ def symmetric_eigen(covs: DataFrame, group: str) -> DataFrame:
 
     schema = f"{group} string, rank int, eigenvalue double, eigenvector array<double>"
     return covs.groupBy(group).applyInPandas(decompose, schema)
+
+
+def identity(spark, n: int) -> DataFrame:
+    """The n x n identity as cells."""
+    return spark.range(n).select(F.col("id").alias("i"), F.col("id").alias("j"), F.lit(1.0).alias("v"))
+
+
+def tabulated(spark, rows: int, cols: int, fn=None) -> DataFrame:
+    """A rows x cols matrix whose cell (i, j) is ``fn(i, j)`` (zeros when ``fn`` is None)."""
+    r = spark.range(rows * cols)
+    i, j = (F.col("id") / cols).cast("long"), F.col("id") % cols
+    v = F.lit(0.0) if fn is None else fn(i, j).cast("double")
+    return r.select(i.alias("i"), j.alias("j"), v.alias("v"))
+
+
+def reshape(values: DataFrame, pos: str, value: str, rows: int) -> DataFrame:
+    """Fill a matrix with ``rows`` rows from flat values column by column (value k goes to (k % rows, k div rows))."""
+    return values.select((F.col(pos) % rows).alias("i"), (F.col(pos) / rows).cast("long").alias("j"),
+                         F.col(value).cast("double").alias("v"))
+
+
+def block(m: DataFrame, row_start: int, row_stop: int, col_start: int, col_stop: int) -> DataFrame:
+    """Cells in rows [row_start, row_stop) and columns [col_start, col_stop), rebased to start at 0."""
+    inside = m.filter((F.col("i") >= row_start) & (F.col("i") < row_stop)
+                      & (F.col("j") >= col_start) & (F.col("j") < col_stop))
+    return inside.select((F.col("i") - row_start).alias("i"), (F.col("j") - col_start).alias("j"), "v")
+
+
+def cast_cells(m: DataFrame, value_type: str) -> DataFrame:
+    return m.withColumn("v", F.col("v").cast(value_type))
+
+
+def sparse(df: DataFrame, i: str, j: str, v: str) -> DataFrame:
+    """Cells summed per (i, j), keeping non-zero cells only."""
+    summed = df.groupBy(F.col(i).alias("i"), F.col(j).alias("j")).agg(F.sum(v).alias("v"))
+    return summed.filter(F.col("v") != 0)
+
+
+def rows_of(m: DataFrame) -> DataFrame:
+    """Back to one array per row, in column order (a row's cells are gathered in one place)."""
+    return m.groupBy("i").agg(F.transform(F.sort_array(F.collect_list(F.struct("j", "v"))),
+                                          lambda c: c["v"]).alias("values"))

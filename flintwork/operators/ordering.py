@@ -82,3 +82,40 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataF
             .join(F.broadcast(per_range), _PART)
             .withColumn(out, F.greatest("__before_row", "__before_range"))
             .drop(_PART, "__before_row", "__before_range"))
+
+
+def top_k(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
+    """The first ``n`` rows under ``order`` (planned as a per-task top-k merged once)."""
+    return df.orderBy(*order).limit(n)
+
+
+def running_share(df: DataFrame, value: str, order: Sequence[Column], by: Sequence[str] = (),
+                  rank: str = "rank", share: str = "share") -> DataFrame:
+    """1-based rank and running sum divided by the total, within each group of ``by``.
+
+    With groups the window is partitioned by them; without, the running sum is
+    built from per-range prefix sums so no task holds the whole table.
+    """
+    if by:
+        w = Window.partitionBy(*by).orderBy(*order)
+        total = F.sum(value).over(Window.partitionBy(*by))
+        run = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return df.withColumn(rank, F.row_number().over(w)).withColumn(share, run / total)
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = checkpoint(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                        .withColumn(_PART, F.spark_partition_id()))
+    per_range = (ranged.groupBy(_PART).agg(F.sum(value).alias("__s"), F.count(F.lit(1)).alias("__c"))
+                 .withColumn("__s_before", F.coalesce(F.sum("__s").over(
+                     Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                 .withColumn("__c_before", F.coalesce(F.sum("__c").over(
+                     Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                 .withColumn("__total", F.sum("__s").over(Window.orderBy(F.lit(1)).rowsBetween(
+                     Window.unboundedPreceding, Window.unboundedFollowing))))
+    inside = Window.partitionBy(_PART).orderBy(*order)
+    return (ranged.withColumn("__r", F.row_number().over(inside))
+            .withColumn("__run", F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .join(F.broadcast(per_range.select(_PART, "__s_before", "__c_before", "__total")), _PART)
+            .withColumn(rank, F.col("__c_before") + F.col("__r"))
+            .withColumn(share, (F.col("__s_before") + F.col("__run")) / F.col("__total"))
+            .drop(_PART, "__r", "__run", "__s_before", "__c_before", "__total"))

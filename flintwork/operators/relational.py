@@ -54,3 +54,9 @@ def best_row_per_key(df: DataFrame, key: str, preference: Sequence[Column]) -> D
     pref = F.struct(*[p.alias(f"__p{i}") for i, p in enumerate(preference)])
     best = df.groupBy(key).agg(F.max_by(F.struct(*others), pref).alias("__best"))
     return best.select(key, *[F.col("__best." + c).alias(c) for c in others])
+
+
+def describe_schema(df: DataFrame) -> DataFrame:
+    """Column names, types and nullability as a table (from the schema, without reading data)."""
+    rows = [(i, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]
+    return df.sparkSession.createDataFrame(rows, "position int, name string, type string, nullable boolean")
