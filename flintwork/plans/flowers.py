@@ -267,11 +267,13 @@ def cluster_table(complete: DataFrame, k: int = 3, max_iter: int = 5, sample_fra
                                   "k int, cost double")
     centres = clustering.fit_kmeans(clustering.as_vectors(scaled, MEASUREMENTS), k, max_iter, seed)
     assigned = clustering.assign(scaled, vec.pack(MEASUREMENTS), centres)
-    per = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.sum("sqdist").alias("cost"))
-    table = spark.createDataFrame([(i, c) for i, c in enumerate(centres)], "cluster int, centre array<double>")
-    clusters = (table.join(per, "cluster", "left")
-                .select("cluster", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), "centre",
-                        F.coalesce("cost", F.lit(0.0)).alias("cost")))
+    per = {r["cluster"]: (r["size"], r["cost"]) for r in
+           assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.sum("sqdist").alias("cost")).collect()}
+    clusters = spark.createDataFrame(
+        [(i, int(per.get(i, (0, 0.0))[0]), [float(x) for x in c], float(per.get(i, (0, 0.0))[1]))
+         for i, c in enumerate(centres)], "cluster int, size bigint, centre array<double>, cost double")
+    sample.unpersist()
+    scaled.unpersist()
     return FlowerClusters(before, after, elbow, clusters)
 
 
@@ -287,6 +289,7 @@ def cluster_flowers_pca(spark: SparkSession, folder: str, ks=range(1, 8), max_it
     names = ["pc1", "pc2", "pc3"]
     projected = complete.select("sample_id", *[e.alias(n) for e, n in zip(pc.projection(3), names)]).cache()
     costs = clustering.elbow(projected, names, ks, max_iter, SEED)
+    projected.unpersist()
     return spark.createDataFrame(costs, "k int, cost double")
 
 

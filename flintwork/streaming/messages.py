@@ -136,7 +136,10 @@ def train_scorer(valid: DataFrame, before: str = SCORE_SINCE, slots: int = 5000)
     stages = [HashingTF(numFeatures=slots, inputCol="tokens", outputCol="tf"),
               IDF(inputCol="tf", outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="is_spam", maxIter=100, regParam=0.001)]
-    return Pipeline(stages=stages).fit(train.cache())
+    train = train.cache()
+    model = Pipeline(stages=stages).fit(train)
+    train.unpersist()
+    return model
 
 
 def stream_score_messages(spark: SparkSession, folder: str) -> DataFrame:
