@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -39,17 +40,23 @@ def cost(df: DataFrame, vec, centres: Sequence[Sequence[float]]) -> float:
     return float(assign(df, vec, centres).agg(F.sum("sqdist")).first()[0] or 0.0)
 
 
-def elbow(df: DataFrame, columns: Sequence[str], ks: Sequence[int], max_iter: int, seed: int) -> list[tuple[int, float]]:
-    """Cost for each k: the total sum of squares for k = 1, a k-means fit otherwise. ``df`` should be cached."""
+def elbow(df: DataFrame, columns: Sequence[str], ks: Sequence[int], max_iter: int, seed: int,
+          parallelism: int = 8) -> list[tuple[int, float]]:
+    """Cost for each k: the total sum of squares for k = 1, a k-means fit otherwise.
+
+    The fits are independent, so they run as concurrent Spark jobs over the
+    same (cached by the caller) rows.
+    """
     vecs = as_vectors(df, columns)
     arr = F.array(*[F.col(c).cast("double") for c in columns])
-    out = []
-    for k in ks:
+
+    def one(k: int) -> tuple[int, float]:
         if k == 1:
-            out.append((1, total_sum_of_squares(df, columns)))
-        else:
-            out.append((k, cost(df, arr, fit_kmeans(vecs, k, max_iter, seed))))
-    return out
+            return 1, total_sum_of_squares(df, columns)
+        return k, cost(df, arr, fit_kmeans(vecs, k, max_iter, seed))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(one, list(ks)))
 
 
 def vector_column(vec: str) -> object:

@@ -20,7 +20,7 @@ from flintwork.ml import clustering
 from flintwork.ml.decomposition import principal_components
 from flintwork.operators import matrices, stats
 from flintwork.operators.ordering import with_positions
-from flintwork.session import output_path, read_table
+from flintwork.session import output_path, read_table, right_sized
 from flintwork.sources import delimited
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -260,7 +260,7 @@ def cluster_table(complete: DataFrame, k: int = 3, max_iter: int = 5, sample_fra
     """Profile, standardise, pick k by an elbow on a keyed sample, and cluster all rows by k-means."""
     spark = complete.sparkSession
     before = stats.column_profile(complete, MEASUREMENTS)
-    scaled = stats.zscore_columns(complete.select("sample_id", *MEASUREMENTS), MEASUREMENTS, prefix="").cache()
+    scaled = right_sized(stats.zscore_columns(complete.select("sample_id", *MEASUREMENTS), MEASUREMENTS, prefix=""))
     after = stats.column_profile(scaled, MEASUREMENTS)
     sample = scaled.filter(keyed_uniform("sample_id", seed, "elbow") < sample_fraction).cache()
     elbow = spark.createDataFrame(clustering.elbow(sample, MEASUREMENTS, range(1, 8), max_iter, seed),
@@ -287,7 +287,7 @@ def cluster_flowers_pca(spark: SparkSession, folder: str, ks=range(1, 8), max_it
     complete = _complete(spark, folder)
     pc = principal_components(complete, MEASUREMENTS)
     names = ["pc1", "pc2", "pc3"]
-    projected = complete.select("sample_id", *[e.alias(n) for e, n in zip(pc.projection(3), names)]).cache()
+    projected = right_sized(complete.select("sample_id", *[e.alias(n) for e, n in zip(pc.projection(3), names)]))
     costs = clustering.elbow(projected, names, ks, max_iter, SEED)
     projected.unpersist()
     return spark.createDataFrame(costs, "k int, cost double")
