@@ -93,10 +93,16 @@ def right_sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
 
     Iterative fits run one job per iteration; small inputs spread over many
     partitions spend their time scheduling tasks, large ones keep their
-    parallelism.
+    parallelism. The rows are first computed and cached at full parallelism,
+    then moved into fewer partitions from the cache (a shuffle of cached rows,
+    never a narrowing of the upstream computation).
     """
-    rows = df.count()
+    first = df.cache()
+    rows = first.count()
     n = sized_partitions(rows, rows_per_partition)
-    current = df.rdd.getNumPartitions()
-    shaped = df.coalesce(n) if n < current else df
-    return shaped.cache()
+    if n >= first.rdd.getNumPartitions():
+        return first
+    shaped = first.repartition(n).cache()
+    shaped.count()
+    first.unpersist()
+    return shaped
