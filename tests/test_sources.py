@@ -78,3 +78,14 @@ def test_json_line_rules(spark):
     assert sorted(r.line_no for r in out.quarantine.collect()) == [3, 5]
     census = {r.field: (r.lines_present, r.kinds) for r in field_census(df).collect()}
     assert census["_id"] == (4, "number,string") and census["nickname"] == (1, "string")
+
+
+def test_json_inferred_from_stored_lines(spark):
+    from flintwork.sources.json_lines import read_json_inferred, write_lines
+
+    lines = spark.createDataFrame([('{"a": 1, "b": "x"}',), ('{"a": 2, "c": [1, 2],}',), ("",)], "line string")
+    path = os.path.join(tempfile.mkdtemp(prefix="json-"), "lines")
+    write_lines(lines, path)
+    df = read_json_inferred(spark, path)
+    assert {"a", "b", "c"} <= set(df.columns)
+    assert sorted(r.a for r in df.filter(F.col("a").isNotNull()).collect()) == [1, 2]
