@@ -32,7 +32,9 @@ def rank_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     """Area under the ROC curve of ``score``; a positive and a negative with equal scores count one half.
 
     Rows are first reduced to (score, positives, negatives), so the running
-    sum runs over distinct scores only.
+    sum runs over distinct scores only. Meant for scores with few distinct
+    values (counts, grades); for continuous scores use
+    ``flintwork.ml.classification.roc_area``, which sorts in parallel.
     """
     per_score = df.groupBy(score).agg(F.count_if(F.col(label) == 1).alias("__pos"),
                                       F.count_if(F.col(label) == 0).alias("__neg"))
@@ -46,7 +48,8 @@ def score_metrics(df: DataFrame, label: str, score: str, threshold: float) -> Da
     """Metrics of ``prediction = score >= threshold`` and the rank AUC of ``score``, in one row.
 
     Everything is derived from the per-score counts, so the rows are scanned
-    once and the running sum covers distinct scores only.
+    once and the running sum covers distinct scores only (meant for scores
+    with few distinct values, such as keyword counts).
     """
     per_score = df.groupBy(score).agg(F.count_if(F.col(label) == 1).alias("__pos"),
                                       F.count_if(F.col(label) == 0).alias("__neg"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flintwork.functions import text
 from flintwork.functions.random import keyed_uniform
+from flintwork.functions.timestamps import utc_day
 from flintwork.operators import evaluation as ev
 from flintwork.operators import text_features as tfeat
 from flintwork.operators.ordering import running_max_before, top_k_per_group
@@ -179,7 +180,7 @@ def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_senders(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct senders per UTC day from mergeable HLL sketches (about 0.8% error)."""
     m = read_table(spark, folder, "messages")
-    return (m.groupBy(F.to_date("sent_at").alias("day"))
+    return (m.groupBy(utc_day(F.col("sent_at")).alias("day"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("sender", lg_k)).cast("bigint").alias("senders")))
 
 
