@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from flintwork.session import output_path
 from flintwork.sources.messages import parse_fields
-from flintwork.streaming.sinks import batch_writer, parquet_stream, read_appended, read_latest, run_available
+from flintwork.streaming.sinks import (batch_writer, parquet_stream, read_appended, read_latest, run_available,
+                                       state_partitions)
 
 # How far behind the latest event time a row may arrive and still count. The
 # data promises at most 72 hours; the margin keeps every such row.
@@ -54,7 +55,7 @@ def ingest_messages(spark: SparkSession, source: str, root: str, max_files: int
     """Parse arriving messages into ``<root>/messages`` and quarantine unusable lines in ``<root>/quarantine``."""
     stream = parsed_columns(deduplicated(message_stream(spark, source, max_files, pattern)))
     write = batch_writer({"messages": (f"{root}/messages", _valid), "quarantine": (f"{root}/quarantine", _quarantine)})
-    run_available(stream, f"{root}/_checkpoint", write)
+    run_available(stream, f"{root}/_checkpoint", write, partitions=state_partitions(spark, source, pattern))
     return read_appended(spark, f"{root}/messages", VALID_SCHEMA)
 
 
@@ -80,7 +81,7 @@ def hourly_counts(spark: SparkSession, source: str, root: str, by_sender: bool,
                                       F.sum("is_spam").cast("bigint").alias("spam"))
     flat = counts.select(*(["sender"] if by_sender else []), F.col("w.start").alias("window_start"), "messages", "spam")
     run_available(flat, f"{root}/_checkpoint", batch_writer({"windows": (f"{root}/windows", lambda b: b)}),
-                  output_mode="update")
+                  output_mode="update", partitions=state_partitions(spark, source, pattern))
     key_cols = (["sender"] if by_sender else []) + ["window_start"]
     schema = ("sender string, " if by_sender else "") + "window_start timestamp, messages bigint, spam bigint"
     return read_latest(spark, f"{root}/windows", key_cols, schema)
@@ -116,7 +117,7 @@ def score_messages(spark: SparkSession, source: str, root: str, model: PipelineM
                           (p > 0.5).cast("int").alias("prediction"))
 
     write = batch_writer({"scores": (f"{root}/scores", scores), "quarantine": (f"{root}/quarantine", _quarantine)})
-    run_available(stream, f"{root}/_checkpoint", write)
+    run_available(stream, f"{root}/_checkpoint", write, partitions=state_partitions(spark, source, pattern))
     return read_appended(spark, f"{root}/scores",
                          "msg_id bigint, sent_at timestamp, is_spam int, probability double, prediction int")
 
