@@ -19,6 +19,14 @@ _PART = "__range_part"
 _LOCAL = "__range_local"
 
 
+def range_count(df: DataFrame) -> int:
+    """Number of key ranges for ``df``: twice its input partitions, at least the default
+    parallelism, at most the session's shuffle partitions."""
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, max(spark.sparkContext.defaultParallelism, 2 * df.rdd.getNumPartitions())))
+
+
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "pos",
                    num_ranges: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row under ``order``.
@@ -27,8 +35,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "pos",
     are reproducible. The range-partitioned rows are checkpointed once, which
     fixes the partition of every row even if tasks are re-run later.
     """
-    spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_ranges or range_count(df)
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn(_PART, F.spark_partition_id())
@@ -70,8 +77,7 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str) -> DataF
     the maximum of every earlier range (one row per range) is combined with a
     running maximum inside the row's own range.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = range_count(df)
     ranged = checkpoint(df.repartitionByRange(n, F.col(order)).withColumn(_PART, F.spark_partition_id()))
     per_range = (ranged.groupBy(_PART).agg(F.max(value).alias("__range_max"))
                  .withColumn("__before_range", F.max("__range_max").over(
@@ -101,8 +107,7 @@ def running_share(df: DataFrame, value: str, order: Sequence[Column], by: Sequen
         total = F.sum(value).over(Window.partitionBy(*by))
         run = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return df.withColumn(rank, F.row_number().over(w)).withColumn(share, run / total)
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = range_count(df)
     ranged = checkpoint(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                         .withColumn(_PART, F.spark_partition_id()))
     per_range = (ranged.groupBy(_PART).agg(F.sum(value).alias("__s"), F.count(F.lit(1)).alias("__c"))
