@@ -60,3 +60,14 @@ def describe_schema(df: DataFrame) -> DataFrame:
     """Column names, types and nullability as a table (from the schema, without reading data)."""
     rows = [(i, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)]
     return df.sparkSession.createDataFrame(rows, "position int, name string, type string, nullable boolean")
+
+
+def computed_once(df: DataFrame, keep: Sequence[str], exprs: Sequence[Column]) -> DataFrame:
+    """Keep ``keep`` and add the named ``exprs``, evaluated once per row.
+
+    The new columns are produced by a generator, which a later filter on them
+    cannot be pushed beneath. Without it, a filter on a validity flag would be
+    rewritten in terms of the parsing expressions and parse every line again
+    for each condition.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*exprs))))

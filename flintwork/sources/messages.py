@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flintwork.operators.relational import computed_once
+
 LABELS = ("ham", "spam")
 
 
@@ -39,8 +41,8 @@ def parse_labelled_messages(messages: DataFrame, deduplicate: bool = True) -> Pa
     """
     rows = messages.dropDuplicates(["msg_id"]) if deduplicate else messages
     label, content, usable = parse_fields()
-    tagged = rows.select("msg_id", "sent_at", "sender", "line", label.alias("label"),
-                         content.alias("content"), usable.alias("__ok"))
+    tagged = computed_once(rows, ["msg_id", "sent_at", "sender", "line"],
+                           [label.alias("label"), content.alias("content"), usable.alias("__ok")])
     valid = tagged.filter("__ok").select(
         "msg_id", "sent_at", "sender", "label", "content",
         (F.col("label") == "spam").cast("int").alias("is_spam"))

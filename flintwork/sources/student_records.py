@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flintwork.operators.relational import computed_once
+
 # Field names in line order, and the fields that hold integers.
 STUDENT_FIELDS = [
     "school", "sex", "age", "address", "famsize", "pstatus", "medu", "fedu", "mjob", "fjob", "reason",
@@ -29,7 +31,8 @@ class StudentRecords:
 
 def parse_student_lines(lines: DataFrame, line: str = "line", key: str = "line_no") -> StudentRecords:
     """Remove double quotes, split on ';' and type the first 33 fields; other lines are rejected."""
-    parts = F.split(F.regexp_replace(F.col(line), '"', ""), ";", -1)
+    split = lines.select(key, line, F.split(F.regexp_replace(F.col(line), '"', ""), ";", -1).alias("__parts"))
+    parts = F.col("__parts")
     cols, checks = [], [F.size(parts) >= len(STUDENT_FIELDS)]
     for i, name in enumerate(STUDENT_FIELDS):
         raw = F.get(parts, i)
@@ -42,6 +45,6 @@ def parse_student_lines(lines: DataFrame, line: str = "line", key: str = "line_n
     ok = checks[0]
     for c in checks[1:]:
         ok = ok & c
-    tagged = lines.select(key, line, F.coalesce(ok, F.lit(False)).alias("__ok"), *cols)
+    tagged = computed_once(split, [key, line], [F.coalesce(ok, F.lit(False)).alias("__ok"), *cols])
     return StudentRecords(tagged.filter("__ok").select(key, *STUDENT_FIELDS),
                           tagged.filter(~F.col("__ok")).select(key, line))
