@@ -7,6 +7,7 @@ update extract has the same columns.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -171,9 +172,10 @@ def contacts_avro_parquet(spark: SparkSession, folder: str) -> DataFrame:
 def contacts_jdbc_roundtrip(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """Contacts loaded into a database table keyed by numeric ID and read back in 2 ID ranges.
 
-    Without a ``url`` an in-memory database private to this process is used.
+    Without a ``url`` an in-memory database private to this process is used,
+    one per input folder, so running the job again replaces its table.
     """
-    url = url or jdbc.embedded_database_url()
+    url = url or jdbc.embedded_database_url("contacts_" + hashlib.sha1(folder.encode()).hexdigest()[:12])
     rows = _contacts(spark, folder).select(
         F.col("id").try_cast("bigint").alias("ID"), F.col("student_name").alias("NAME"),
         F.col("phone").alias("PHONE"), F.col("email").alias("EMAIL"))
