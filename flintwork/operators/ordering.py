@@ -20,11 +20,15 @@ _LOCAL = "__range_local"
 
 
 def range_count(df: DataFrame) -> int:
-    """Number of key ranges for ``df``: twice its input partitions, at least the default
-    parallelism, at most the session's shuffle partitions."""
+    """Number of key ranges for ``df``: twice its input files, at least the default
+    parallelism, at most the session's shuffle partitions.
+
+    Input files come from the plan's metadata, so nothing is executed to size
+    the ranges.
+    """
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, max(spark.sparkContext.defaultParallelism, 2 * df.rdd.getNumPartitions())))
+    return max(1, min(configured, max(spark.sparkContext.defaultParallelism, 2 * len(df.inputFiles()))))
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "pos",
