@@ -3,7 +3,8 @@
 A word starts as its bytes. A segment tree over the byte positions keeps the lowest rank
 among neighbouring pairs and, of equal ranks, the leftmost. Each merge joins the pair at the
 root and renews the three positions it touches, which costs a logarithm of the word's length;
-even a word of a million bytes is encoded in near-linear time.
+a node has many children, so a usual word is a single node.
+Even a word of a million bytes is encoded in near-linear time.
 """
 
 from __future__ import annotations
@@ -11,18 +12,20 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintwork.llm.storage import map_rows, vocabulary_file
-from flintwork.llm.words import BYTE_LEVEL_PATTERN, WordEncoder, per_worker, splitter
+from flintwork.llm.words import BYTE_LEVEL_PATTERN, WordMemory, packed, per_worker, splitter
 from flintwork.session import read_table
 
 # Above every rank; a tree entry is rank * SHIFT + position, so the minimum is leftmost.
 SHIFT = 1 << 40
 NO_PAIR = SHIFT * SHIFT
+# Children of a node of the segment tree.
+FAN = 32
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -34,43 +37,36 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one word: merge the neighbours of lowest rank, leftmost first, while any has a rank."""
     if word in ranks:
         return [ranks[word]]
-    size = len(word)
-    leaves = 1 << (size - 1).bit_length()
-    tree = [NO_PAIR] * (2 * leaves)
-    rank_of = ranks.get
-    for i in range(size - 1):
-        rank = rank_of(word[i:i + 2])
-        if rank is not None:
-            tree[leaves + i] = rank * SHIFT + i
-    for node in range(leaves - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-    # Bounds of the live parts: a part that starts at i ends at after[i]; before[i] starts its neighbour.
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-
-    def renew(i: int, value: int) -> None:
-        node = leaves + i
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            node >>= 1
-            value = value if value < other else other
-            if tree[node] == value:
-                break
-            tree[node] = value
-
-    while tree[1] != NO_PAIR:
-        i = tree[1] % SHIFT
+    size, rank_of = len(word), ranks.get
+    leaves = [NO_PAIR if (rank := rank_of(word[i:i + 2])) is None else rank * SHIFT + i for i in range(size - 1)]
+    levels = [leaves]
+    while len(levels[-1]) > FAN:
+        below = levels[-1]
+        levels.append([min(below[i:i + FAN]) for i in range(0, len(below), FAN)])
+    top, steps = levels[-1], list(zip(levels, levels[1:], strict=False))
+    # The live part that starts at i ends at after[i], where its neighbour starts; before[] leads back.
+    after, before = list(range(1, size + 1)), list(range(-1, size))
+
+    while (least := min(top)) != NO_PAIR:
+        i = least % SHIFT
         gone = after[i]
         end = after[i] = after[gone]
         before[end] = i
-        renew(gone, NO_PAIR)
-        rank = rank_of(word[i:after[end]]) if end < size else None
-        renew(i, NO_PAIR if rank is None else rank * SHIFT + i)
         left = before[i]
+        changed = [i]
+        leaves[i] = NO_PAIR
+        if end < size:
+            if (rank := rank_of(word[i:after[end]])) is not None:
+                leaves[i] = rank * SHIFT + i
+            leaves[gone] = NO_PAIR
+            changed.append(gone)
         if left >= 0:
-            rank = rank_of(word[left:end])
-            renew(left, NO_PAIR if rank is None else rank * SHIFT + left)
+            leaves[left] = NO_PAIR if (rank := rank_of(word[left:end])) is None else rank * SHIFT + left
+            changed.append(left)
+        for below, above in steps:
+            changed = {i // FAN for i in changed}
+            for i in changed:
+                above[i] = min(below[i * FAN:i * FAN + FAN])
     ids, i = [], 0
     while i < size:
         ids.append(ranks[word[i:after[i]]])
@@ -78,11 +74,11 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def rank_encoder(content: bytes) -> WordEncoder:
-    """An encoder of whole texts for a rank file, each match of the split pattern by itself."""
-    ranks = read_ranks(content)
-    return WordEncoder(splitter(BYTE_LEVEL_PATTERN),
-                       lambda words: (encode_word(word.encode(), ranks) for word in words))
+def rank_encoder(content: bytes) -> Callable[[str | None], bytes]:
+    """A function from a text to its packed ids for a rank file; each match of the split pattern is a word."""
+    ranks, split = read_ranks(content), splitter(BYTE_LEVEL_PATTERN)
+    ids = WordMemory(lambda word: packed(encode_word(word.encode(), ranks)))
+    return lambda text: b"".join(ids.of(split(text or "")))
 
 
 def encode_texts(docs: DataFrame, content: bytes) -> DataFrame:
@@ -92,9 +88,9 @@ def encode_texts(docs: DataFrame, content: bytes) -> DataFrame:
     """
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = per_worker(f"ranks {zlib.crc32(content)}", lambda: rank_encoder(content))
+        encoded = per_worker(f"ranks {zlib.crc32(content)}", lambda: rank_encoder(content))
         for doc_id, text in rows:
-            yield doc_id, encoder.encode(text)
+            yield doc_id, encoded(text)
 
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), encode, "doc_id long, ids binary")
 

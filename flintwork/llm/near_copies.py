@@ -55,12 +55,12 @@ class NgramHasher:
 
     def __init__(self, words: int):
         self.words = words
-        self.hashes = WordMemory(lambda new: (xxhash.xxh3_64_intdigest(word) for word in new))
+        self.hashes = WordMemory(xxhash.xxh3_64_intdigest)
 
     def __call__(self, text: str) -> np.ndarray:
         """Hashes of the n-grams in order, repeated ones too; a shorter text is one n-gram."""
         words = text.lower().split()
-        hashes = np.fromiter(self.hashes(words), np.uint64, len(words))
+        hashes = np.fromiter(self.hashes.of(words), np.uint64, len(words))
         count = max(1, len(words) - self.words + 1)
         grams = np.full(count, 0x9E3779B97F4A7C15, np.uint64)
         for i in range(min(self.words, len(words))):

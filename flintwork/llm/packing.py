@@ -105,9 +105,9 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, end_id: int, capacity: int
     end = end_id.to_bytes(4, "little")
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = per_worker(f"library {zlib.crc32(vocabulary)}", lambda: library_encoder(vocabulary))
+        encoded = per_worker(f"library {zlib.crc32(vocabulary)}", lambda: library_encoder(vocabulary))
         for doc_id, text in rows:
-            ids = encoder.encode(text) + end
+            ids = encoded(text) + end
             tokens = len(ids) // 4
             start, stop = 0, tokens % capacity or capacity
             for piece in range(-(-tokens // capacity)):

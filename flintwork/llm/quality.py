@@ -51,16 +51,15 @@ class QualityModel:
         """A function from a text to the probability of label 1; texts without words get the bias alone."""
         odds = self.odds
 
-        def of_words(words: list[str]) -> Iterator[complex]:
-            for word in words:
-                features = word_features(word)
-                yield complex(odds[features].sum(), len(features))
+        def of_word(word: str) -> complex:
+            features = word_features(word)
+            return complex(odds[features].sum(), len(features))
 
         # The real part sums log-odds and the imaginary part counts features, in one pass.
-        values = WordMemory(of_words)
+        values = WordMemory(of_word)
 
         def score(text: str | None) -> float:
-            total = sum(values(words_of(text)))
+            total = sum(values.of(words_of(text)))
             return float(1 / (1 + np.exp(-np.clip(self.bias + total.real / (total.imag or 1), -30, 30))))
 
         return score
@@ -72,10 +71,10 @@ def fit(texts: list[str | None], labels: list[int], size: int = 8, epochs: int =
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     layer, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
-    features = WordMemory(lambda words: map(word_features, words))
+    features = WordMemory(word_features)
     rows = []
     for text in texts:
-        found = [f for word in features(words_of(text)) for f in word]
+        found = [f for word in features.of(words_of(text)) for f in word]
         buckets, counts = np.unique(np.array(found, np.int32), return_counts=True)
         rows.append((buckets, (counts / max(1, len(found))).astype(np.float32)))
     steps, step = epochs * len(rows), 0

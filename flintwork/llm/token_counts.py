@@ -93,12 +93,12 @@ def count_tokens(docs: DataFrame, content: bytes) -> DataFrame:
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         def build() -> WordMemory:
             counter = LongestMatchCounter(read_ranks(content))
-            return WordMemory(lambda words: (counter.count(word.encode()) for word in words))
+            return WordMemory(lambda word: counter.count(word.encode()))
 
         split, tokens = splitter(BYTE_LEVEL_PATTERN), per_worker(f"counts {zlib.crc32(content)}", build)
         for doc_id, text in rows:
             words = split(text or "")
-            yield doc_id, len((text or "").encode()), len(words), sum(tokens(words))
+            yield doc_id, len((text or "").encode()), len(words), sum(tokens.of(words))
 
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), count,
                     "doc_id long, n_bytes long, n_words long, n_tokens long")

@@ -91,7 +91,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, end_id: int
     end = end_id.to_bytes(4, "little")
 
     def blocks(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = per_worker(f"library {zlib.crc32(vocabulary)}", lambda: library_encoder(vocabulary))
+        encoded = per_worker(f"library {zlib.crc32(vocabulary)}", lambda: library_encoder(vocabulary))
         part, first = TaskContext.get().partitionId(), 0
         doc_ids, sizes, held, tokens = [], [], [], 0
 
@@ -100,7 +100,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, end_id: int
             return part, first, tokens, doc_ids, sizes, levels.codes, levels.more, levels.ranks
 
         for doc_id, text in rows:
-            ids = encoder.encode(text) + end
+            ids = encoded(text) + end
             doc_ids.append(doc_id)
             sizes.append(len(ids) // 4)
             held.append(ids)

@@ -8,10 +8,10 @@ task that keeps the ids of each distinct word does most of its work by look-up.
 from __future__ import annotations
 
 import re
+import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import regex
 
 # The split pattern of byte-level vocabularies (also given to the rank files' users).
@@ -22,16 +22,20 @@ WORD_END_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 # Printable ASCII, common white space and Latin letters: over these characters the
 # standard library's classes below agree with the Unicode properties above.
 _OTHER_CHARACTERS = re.compile("[^\t-\r\x20-\x7eÀ-ÖØ-öø-ɏ]")
+# The same matches over those characters, the most frequent kind first.
+PLAIN_PATTERNS = {
+    BYTE_LEVEL_PATTERN: r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+",
+    WORD_END_PATTERN: r"[^\W\d_]+|'(?:[stmd]|re|ve|ll)|\d|(?:[^\s\w]|_)+",
+}
 
 
 def splitter(pattern: str) -> Callable[[str], list[str]]:
-    """A function that lists the matches of ``pattern`` in a text.
+    """A function that lists the matches of one of the patterns above in a text.
 
     Texts of ASCII and Latin letters go through the standard library's faster engine.
     """
     exact = regex.compile(pattern).findall
-    plain = re.compile(pattern.replace(r"[^\s\p{L}\p{N}]", r"(?:[^\s\w]|_)")
-                       .replace(r"\p{L}", r"[^\W\d_]").replace(r"\p{N}", r"\d")).findall
+    plain = re.compile(PLAIN_PATTERNS[pattern]).findall
     other = _OTHER_CHARACTERS.search
     return lambda text: exact(text) if other(text) else plain(text)
 
@@ -46,75 +50,69 @@ def lower_composed(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-class WordMemory:
-    """Values of words, computed once for each distinct word that a worker meets.
+class WordMemory(dict):
+    """Values of words, computed the first time that a worker meets each word.
 
-    ``compute`` maps a list of distinct words to their values. At most ``remembered``
-    words are kept; beyond that the memory starts afresh, which bounds a worker's
-    memory and never changes a result.
+    At most ``remembered`` words are kept; beyond that the memory starts afresh, which bounds a
+    worker's memory and never changes a result.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], remembered: int = 600_000):
+    def __init__(self, compute: Callable[[str], object], remembered: int = 800_000):
+        super().__init__()
         self.compute, self.remembered = compute, remembered
-        self.known: dict = {}
 
-    def __call__(self, words: list[str]) -> Iterator:
+    def __missing__(self, word: str) -> object:
+        if len(self) >= self.remembered:
+            self.clear()
+        value = self[word] = self.compute(word)
+        return value
+
+    def of(self, words: Iterable[str]) -> Iterator:
         """The value of each word, in order."""
-        known = self.known
-        missing = [word for word in set(words) if word not in known]
-        if missing:
-            if len(known) + len(missing) > self.remembered:
-                known.clear()
-                missing = list(set(words))
-            known.update(zip(missing, self.compute(missing), strict=True))
-        return map(known.__getitem__, words)
+        return map(self.__getitem__, words)
 
 
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return ids[0].to_bytes(4, "little") if len(ids) == 1 else np.asarray(ids, "<u4").tobytes()
-
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-class WordEncoder:
-    """Encodes texts to packed ids, given what splits a text and what encodes its words.
-
-    ``prepare`` normalises a text before it is split, as the tokenizer itself would.
-    """
 
-    def __init__(self, split: Callable[[str], list[str]],
-                 encode_words: Callable[[list[str]], Iterable[list[int]]],
-                 prepare: Callable[[str], str] | None = None):
-        self.split, self.encode_words, self.prepare = split, encode_words, prepare
-        self.ids = WordMemory(lambda words: map(packed, encode_words(words)))
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: printable ones for themselves."""
+    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
-    def encode(self, text: str | None) -> bytes:
-        """The packed ids of one text (null counts as empty)."""
-        text = text or ""
-        if self.prepare:
-            if _RARE_CHARACTERS.search(text):
-                return packed(next(iter(self.encode_words([text]))))
-            text = self.prepare(text)
-        return b"".join(self.ids(self.split(text)))
 
+def library_encoder(vocabulary: bytes) -> Callable[[str | None], bytes]:
+    """A function from a text to its packed ids, for a ``tokenizers`` vocabulary file, given its content.
 
-def library_encoder(vocabulary: bytes) -> WordEncoder:
-    """An encoder for a ``tokenizers`` vocabulary file, given its content.
-
-    Special tokens are neither added nor recognised in the text. Both kinds of split
-    pattern are known: byte-level words with their leading space, and lower-case words
-    with an end mark.
+    Special tokens are neither added nor recognised in the text; null counts as empty. Both kinds of
+    vocabulary are known: byte-level words with their leading space, and lower-case words with an end mark.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary.decode())
     tokenizer.encode_special_tokens = True
+    model, letters = tokenizer.model, byte_letters()
 
-    def encode_words(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode_word(word: str) -> bytes:
+        if not (word.isascii() and word.isalnum()):
+            word = word.encode().decode("latin-1").translate(letters)
+        return packed([token.id for token in model.tokenize(word)])
 
+    ids = WordMemory(encode_word)
     if tokenizer.normalizer is None:
-        return WordEncoder(splitter(BYTE_LEVEL_PATTERN), encode_words)
-    return WordEncoder(splitter(WORD_END_PATTERN), encode_words, lower_composed)
+        split = splitter(BYTE_LEVEL_PATTERN)
+        return lambda text: b"".join(ids.of(split(text or "")))
+    split = splitter(WORD_END_PATTERN)
+
+    def encode(text: str | None) -> bytes:
+        if _RARE_CHARACTERS.search(text or ""):
+            return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(ids.of(split(lower_composed(text or ""))))
+
+    return encode
 
 
 _LOADED: dict[str, object] = {}
