@@ -25,6 +25,7 @@ CHARACTERS = (3, 4)
 REPEATED = "\n"
 # Learning takes at most so many labelled documents, whichever the corpus' size.
 SAMPLE_ROWS = 6_000
+LEAST_STEPS = 6_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -67,7 +68,10 @@ class QualityModel:
 
 def fit(texts: list[str | None], labels: list[int], size: int = 8, epochs: int = 3, rate: float = 4.0,
         seed: int = 7) -> QualityModel:
-    """Learn from labelled texts (labels 0 and 1); the same rows in the same order give the same model."""
+    """Learn from labelled texts (labels 0 and 1); the same rows in the same order give the same model.
+
+    Few texts are gone through more often, for ``LEAST_STEPS`` steps in all.
+    """
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     layer, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
@@ -77,6 +81,7 @@ def fit(texts: list[str | None], labels: list[int], size: int = 8, epochs: int =
         found = [f for word in features.of(words_of(text)) for f in word]
         buckets, counts = np.unique(np.array(found, np.int32), return_counts=True)
         rows.append((buckets, (counts / max(1, len(found))).astype(np.float32)))
+    epochs = max(epochs, LEAST_STEPS // max(1, len(rows)))
     steps, step = epochs * len(rows), 0
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
