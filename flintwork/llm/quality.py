@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintwork.llm.storage import map_rows
-from flintwork.llm.words import WordMemory
+from flintwork.llm.words import WordMemory, packed
 from flintwork.session import read_table
 
 BUCKETS = 1 << 17
@@ -75,11 +75,11 @@ def fit(texts: list[str | None], labels: list[int], size: int = 8, epochs: int =
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     layer, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
-    features = WordMemory(word_features)
+    features = WordMemory(lambda word: packed(word_features(word)), 300_000)
     rows = []
     for text in texts:
-        found = [f for word in features.of(words_of(text)) for f in word]
-        buckets, counts = np.unique(np.array(found, np.int32), return_counts=True)
+        found = np.frombuffer(b"".join(features.of(words_of(text))), "<u4")
+        buckets, counts = np.unique(found, return_counts=True)
         rows.append((buckets, (counts / max(1, len(found))).astype(np.float32)))
     epochs = max(epochs, LEAST_STEPS // max(1, len(rows)))
     steps, step = epochs * len(rows), 0
