@@ -78,11 +78,13 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     document; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    # Each document sends its neighbour no more of its text than the edit takes.
-    sent = (texts.join(neighbours(texts), F.col("doc_id") == F.col("next_id"))
-            .groupBy("for_id").agg(F.max(F.struct("text", "half")).alias("next"))
-            .select("for_id", F.expr("substring(next.text, 1, next.half)").alias("head"),
-                    sketch(F.col("next.text")).alias("next_sketch")))
+    # Each document sends its neighbour no more of its text than the edit takes. Both joins are outer
+    # ones, so they share one shuffle of the texts; rows without a neighbour end in a group of their own.
+    sent = (texts.join(neighbours(texts), F.col("doc_id") == F.col("next_id"), "left")
+            .select("for_id", F.struct(F.expr("substring(text, 1, half)").alias("head"),
+                                       sketch(F.col("text")).alias("sketch")).alias("next"))
+            .groupBy("for_id").agg(F.max("next").alias("next"))
+            .select("for_id", F.col("next.head").alias("head"), F.col("next.sketch").alias("next_sketch")))
     kept = F.expr("substring(text, 1, length(text) - floor(length(text) / 2))")
     sketches = (texts.join(sent, F.col("doc_id") == F.col("for_id"), "left")
                 .withColumn("edited", F.concat(kept, F.coalesce("head", F.lit(""))))
