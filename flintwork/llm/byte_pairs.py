@@ -10,7 +10,6 @@ Even a word of a million bytes is encoded in near-linear time.
 from __future__ import annotations
 
 import base64
-import hashlib
 import zlib
 from collections.abc import Callable, Iterator
 

@@ -1,8 +1,9 @@
 """Quality classifier on learned subword embeddings.
 
 Every word and every group of three or four characters inside it has a vector, found by a
-hash; a word that merely repeats its predecessor counts as one mark, whatever the word. A document is the average of its vectors; a softmax layer turns it into the
-probability of each label. Vectors and layer are learned together by stochastic gradient descent.
+hash; a word that merely repeats its predecessor counts as one mark, whatever the word. A
+document is the average of its vectors; a softmax layer turns it into the probability of each
+label. Vectors and layer are learned together by stochastic gradient descent.
 """
 
 from __future__ import annotations
@@ -101,12 +102,15 @@ def fit(texts: list[str | None], labels: list[int], size: int = 8, epochs: int =
 def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit on at most ``rows`` documents that have a ``quality`` label, drawn by a hash of ``doc_id``.
 
-    Unlabelled rows, null texts included, teach nothing. With no labelled row the model is neutral.
+    Unlabelled rows, null texts included, teach nothing. A repeated ``doc_id`` teaches each of its
+    labels with one text, the highest, so the driver never receives more than ``rows`` texts. With no
+    labelled row the model is neutral.
     """
     drawn = (labels.select("doc_id", F.col("quality").cast("int")).filter("quality in (0, 1) and doc_id is not null")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
-    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").filter("text is not null").collect()
-    found.sort(key=lambda row: (crc32(str(row.doc_id).encode()), row.doc_id, row.quality, row.text))
+             .distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
+    found = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").filter("text is not null")
+             .groupBy("doc_id", "quality").agg(F.max("text").alias("text")).collect())
+    found.sort(key=lambda row: (crc32(str(row.doc_id).encode()), row.doc_id, row.quality))
     return fit([row.text for row in found], [row.quality for row in found])
 
 

@@ -23,6 +23,15 @@ def test_quality_of_odd_rows_without_labels(spark):
     assert len(scores) == documents(spark).count() and {row.score for row in scores} == {0.5}
 
 
+def test_repeated_ids_teach_one_text_per_label(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(quality, "fit", lambda texts, labels: learned.extend(zip(texts, labels, strict=True)))
+    rows = [(1, f"copy {i}") for i in range(10)] + [(2, "other"), (3, None), (None, "no id")]
+    labels = spark.createDataFrame([(1, 1), (1, 1), (1, 0), (2, 0), (3, 1), (None, 1)], "doc_id long, quality int")
+    quality.learn(documents(spark, rows), labels)
+    assert sorted(learned) == [("copy 9", 0), ("copy 9", 1), ("other", 0)]
+
+
 def test_each_participant_sees_the_dialogue_as_assistant(spark):
     # Dialogues made up for this test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bo", "Hello <|im_end|>"), (1, 3, None, None),
