@@ -67,21 +67,28 @@ class QualityModel:
         return score
 
 
-def fit(texts: list[str | None], labels: list[int], size: int = 8, epochs: int = 3, rate: float = 4.0,
+def bag_of(text: str | None, features: WordMemory) -> bytes:
+    """The buckets of a text as packed ids in order, then the share of each as a 32-bit float."""
+    found = np.frombuffer(b"".join(features.of(words_of(text))), "<u4")
+    buckets, counts = np.unique(found, return_counts=True)
+    return buckets.tobytes() + (counts / max(1, len(found))).astype("<f4").tobytes()
+
+
+def packed_features(remembered: int = 300_000) -> WordMemory:
+    """Packed buckets of each word, for ``bag_of``."""
+    return WordMemory(lambda word: packed(word_features(word)), remembered)
+
+
+def fit(bags: list[bytes], labels: list[int], size: int = 8, epochs: int = 3, rate: float = 4.0,
         seed: int = 7) -> QualityModel:
-    """Learn from labelled texts (labels 0 and 1); the same rows in the same order give the same model.
+    """Learn from the bags of labelled texts (labels 0 and 1); the same rows in the same order give the same model.
 
     Few texts are gone through more often, for ``LEAST_STEPS`` steps in all.
     """
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     layer, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
-    features = WordMemory(lambda word: packed(word_features(word)), 300_000)
-    rows = []
-    for text in texts:
-        found = np.frombuffer(b"".join(features.of(words_of(text))), "<u4")
-        buckets, counts = np.unique(found, return_counts=True)
-        rows.append((buckets, (counts / max(1, len(found))).astype(np.float32)))
+    rows = [(np.frombuffer(bag, "<u4", len(bag) // 8), np.frombuffer(bag, "<f4", offset=len(bag) // 2)) for bag in bags]
     epochs = max(epochs, LEAST_STEPS // max(1, len(rows)))
     steps, step = epochs * len(rows), 0
     for _ in range(epochs):
@@ -103,15 +110,22 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Qualit
     """Fit on at most ``rows`` documents that have a ``quality`` label, drawn by a hash of ``doc_id``.
 
     Unlabelled rows, null texts included, teach nothing. A repeated ``doc_id`` teaches each of its
-    labels with one text, the highest, so the driver never receives more than ``rows`` texts. With no
-    labelled row the model is neutral.
+    labels with one text, the highest. Tasks turn the texts into bags of buckets, so the driver receives
+    at most ``rows`` bags, none above 1 MB however long its text. With no labelled row the model is neutral.
     """
     drawn = (labels.select("doc_id", F.col("quality").cast("int")).filter("quality in (0, 1) and doc_id is not null")
              .distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
-    found = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").filter("text is not null")
-             .groupBy("doc_id", "quality").agg(F.max("text").alias("text")).collect())
+    texts = (docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(drawn), "doc_id")
+             .filter("text is not null").groupBy("doc_id", "quality").agg(F.max("text").alias("text")))
+
+    def bags(rows: Iterator[tuple]) -> Iterator[tuple]:
+        features = packed_features()
+        for doc_id, quality, text in rows:
+            yield doc_id, quality, bag_of(text, features)
+
+    found = map_rows(texts, bags, "doc_id long, quality int, bag binary").collect()
     found.sort(key=lambda row: (crc32(str(row.doc_id).encode()), row.doc_id, row.quality))
-    return fit([row.text for row in found], [row.quality for row in found])
+    return fit([row.bag for row in found], [row.quality for row in found])
 
 
 def score_texts(docs: DataFrame, model: QualityModel) -> DataFrame:

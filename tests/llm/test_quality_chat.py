@@ -25,11 +25,12 @@ def test_quality_of_odd_rows_without_labels(spark):
 
 def test_repeated_ids_teach_one_text_per_label(spark, monkeypatch):
     learned = []
-    monkeypatch.setattr(quality, "fit", lambda texts, labels: learned.extend(zip(texts, labels, strict=True)))
+    monkeypatch.setattr(quality, "fit", lambda bags, labels: learned.extend(zip(bags, labels, strict=True)))
     rows = [(1, f"copy {i}") for i in range(10)] + [(2, "other"), (3, None), (None, "no id")]
     labels = spark.createDataFrame([(1, 1), (1, 1), (1, 0), (2, 0), (3, 1), (None, 1)], "doc_id long, quality int")
     quality.learn(documents(spark, rows), labels)
-    assert sorted(learned) == [("copy 9", 0), ("copy 9", 1), ("other", 0)]
+    copy, other = (quality.bag_of(text, quality.packed_features()) for text in ("copy 9", "other"))
+    assert sorted(learned) == sorted([(copy, 0), (copy, 1), (other, 0)])
 
 
 def test_each_participant_sees_the_dialogue_as_assistant(spark):
