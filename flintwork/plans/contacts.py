@@ -10,9 +10,10 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintwork.operators.components import connected_components, shared_value_links
 from flintwork.operators.ordering import with_positions
 from flintwork.operators.relational import best_row_per_key, prefixed_join, set_comparison_counts
 from flintwork.session import output_path, read_table
@@ -186,6 +187,62 @@ def contacts_jdbc_roundtrip(spark: SparkSession, folder: str, url: str | None =
                        F.col("PHONE").alias("phone"), F.col("EMAIL").alias("email"))
 
 
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Field by field, what the rows of ``new`` would change in ``old``, matched by ``id``.
+
+    A new id is one change of the field ``id``. Nulls are equal to each other and differ from ''.
+    Repeated rows of ``new`` count once.
+    """
+    known = old.select(F.col("id").alias("known_id"), *[F.col(c).alias(f"old_{c}") for c in CONTACT_COLUMNS[1:]])
+
+    def change(field: str, before: Column, after: str, changed: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), before.alias("old_value"), F.col(after).alias("new_value"),
+                        changed.alias("changed"))
+
+    found = F.col("known_id").isNotNull()
+    fields = [change("id", F.lit(None).cast("string"), "id", ~found),
+              *[change(c, F.col(f"old_{c}"), c, found & ~F.col(f"old_{c}").eqNullSafe(F.col(c)))
+                for c in CONTACT_COLUMNS[1:]]]
+    return (new.join(known, F.col("id") == F.col("known_id"), "left").select("id", F.inline(F.array(*fields)))
+            .filter("changed").groupBy("id", "field", "new_value").agg(F.min("old_value").alias("old_value"))
+            .select("id", "field", "old_value", "new_value"))
+
+
+def contact_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What the update extract would change in the contact list, before the two are merged."""
+    return changes_between(_contacts(spark, folder), _updates(spark, folder))
+
+
+def reachable_at(email: Column, phone: Column) -> Column:
+    """The addresses of a contact, comparable across spellings: its e-mail and the digits of its phone.
+
+    E-mails are trimmed and lower-cased; eleven digits lose their leading country code 1.
+    """
+    digits = F.regexp_replace(phone, "[^0-9]", "")
+    digits = F.when((F.length(digits) == 11) & digits.startswith("1"), F.substring(digits, 2, 10)).otherwise(digits)
+    mail = F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
+    return F.array_compact(F.array(F.when(mail != "", F.concat(F.lit("mail "), mail)),
+                                   F.when(digits != "", F.concat(F.lit("phone "), digits))))
+
+
+def group_duplicates(contacts: DataFrame) -> DataFrame:
+    """The group of every id: ids that share an e-mail or phone, directly or through others.
+
+    A group is named by its smallest id. Rows that repeat an id add their addresses to it.
+    """
+    owned = contacts.select("id", F.explode(reachable_at(F.col("email"), F.col("phone"))).alias("address")).distinct()
+    roots = connected_components(shared_value_links(owned, "id", "address"))
+    groups = (contacts.select("id").distinct().join(roots.withColumnRenamed("node", "id"), "id", "left")
+              .select("id", F.coalesce("root", "id").alias("group_id")))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select("id", "group_id", "group_size")
+
+
+def link_duplicate_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts of both extracts that are filed under different ids but belong together."""
+    return group_duplicates(_contacts(spark, folder).unionByName(_updates(spark, folder)))
+
+
 # Reference SQL (DuckDB dialect) over the input tables, stating each result exactly.
 
 CONTACT_REPORT_SQL = """
@@ -233,6 +290,15 @@ SELECT CAST((SELECT count(*) FROM contacts) + (SELECT count(*) FROM contact_upda
        (SELECT count(*) FROM ({_ROWS_A} UNION {_ROWS_B})) AS distinct_rows
 """
 
+CONTACT_CHANGE_REPORT_SQL = """
+SELECT id, 'id' AS field, CAST(NULL AS VARCHAR) AS old_value, id AS new_value
+FROM contact_updates WHERE id NOT IN (SELECT id FROM contacts)
+""" + "".join(f"""
+UNION
+SELECT u.id, '{field}', c.{field}, u.{field}
+FROM contact_updates u JOIN contacts c USING (id) WHERE c.{field} IS DISTINCT FROM u.{field}
+""" for field in CONTACT_COLUMNS[1:])
+
 RECONCILE_EXTRACTS_SQL = """
 WITH candidates AS (
   SELECT id, student_name, phone, email, 'contacts' AS source, 0 AS r FROM contacts

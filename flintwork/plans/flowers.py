@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -293,6 +294,25 @@ def cluster_flowers_pca(spark: SparkSession, folder: str, ks=range(1, 8), max_it
     return spark.createDataFrame(costs, "k int, cost double")
 
 
+def classify_flower_species(spark: SparkSession, folder: str, test_share: float = 0.2) -> DataFrame:
+    """Held-out confusion matrix of a logistic regression that tells the species by their measurements.
+
+    The split is a pure function of ``sample_id``; scaling is fitted with the model, on training rows only.
+    """
+    rows = _complete(spark, folder).withColumn("species", species_key()).filter(F.col("species").isin(*SPECIES))
+    label = F.array_position(F.array(*map(F.lit, SPECIES)), F.col("species")) - 1
+    held_out = keyed_uniform("sample_id", SEED, "species split") < test_share
+    data = clustering.as_vectors(rows.select("species", label.cast("double").alias("label"), held_out.alias("held_out"),
+                                             *MEASUREMENTS), MEASUREMENTS)
+    train = right_sized(data.filter("not held_out").select("label", "features"))
+    model = LogisticRegression(family="multinomial", maxIter=200).fit(train)
+    train.unpersist()
+    hits = [F.count_if(F.col("held_out") & (F.col("prediction") == i)).alias(f"predicted_{name}")
+            for i, name in enumerate(SPECIES)]
+    return model.transform(data).groupBy("species").agg(
+        F.count_if(~F.col("held_out")).alias("train_rows"), F.count_if("held_out").alias("test_rows"), *hits)
+
+
 # Reference SQL (DuckDB dialect) over the input tables, stating each result exactly.
 
 _KEY = r"lower(regexp_replace(species, '^\s+|\s+$', '', 'g'))"

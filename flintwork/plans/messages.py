@@ -215,6 +215,35 @@ def approx_top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame
     return top.select("label", "lemma", "messages", F.col("rank").cast("int"))
 
 
+def spam_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Spam texts carried by two or more messages, with their senders and time span.
+
+    Texts are equal when their white-space tokens are, whatever the case. Copies of one text
+    are combined on the map side first, so a campaign of any size stays one row per task and sender.
+    """
+    tokens = text.whitespace_tokens("content")
+    spam = (valid_messages(spark, folder).filter("is_spam = 1")
+            .select(F.array_join(tokens, " ").alias("text"), "sender", "sent_at").filter("text != ''"))
+    return (spam.groupBy("text")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("sender").alias("senders"),
+                 F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))
+            .filter("messages > 1"))
+
+
+def spam_term_association(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-square statistic, without continuity correction, of each lemma's presence against the label."""
+    valid = valid_messages(spark, folder)
+    totals = valid.agg(F.count_if(F.col("is_spam") == 1).alias("spam"), F.count_if(F.col("is_spam") == 0).alias("ham")).first()
+    present = lemma_rows(spark, folder, valid).select("msg_id", "lemma").distinct()
+    counts = (present.join(valid.select("msg_id", "is_spam"), "msg_id").groupBy("lemma")
+              .agg(F.count_if(F.col("is_spam") == 1).alias("spam_messages"),
+                   F.count_if(F.col("is_spam") == 0).alias("ham_messages")))
+    a, b = F.col("spam_messages").cast("double"), F.col("ham_messages").cast("double")
+    c, d = F.lit(float(totals.spam)) - a, F.lit(float(totals.ham)) - b
+    chi_square = F.try_divide((a + b + c + d) * F.pow(a * d - b * c, F.lit(2.0)), (a + b) * (c + d) * (a + c) * (b + d))
+    return counts.select("lemma", "spam_messages", "ham_messages", chi_square.alias("chi_square"))
+
+
 # Reference SQL (DuckDB dialect) over the input tables, stating each result exactly.
 
 _PARSED = r"""
@@ -366,6 +395,23 @@ SELECT sender, count(*) AS messages, CAST(sum(is_spam) AS BIGINT) AS spam,
 FROM parsed GROUP BY sender
 """
 
+SPAM_CAMPAIGNS_SQL = _PARSED + r"""
+SELECT array_to_string(regexp_extract_all(lower(content), '\S+'), ' ') AS text, count(*) AS messages,
+       count(DISTINCT sender) AS senders, min(sent_at) AS first_sent, max(sent_at) AS last_sent
+FROM parsed WHERE is_spam = 1 AND regexp_matches(content, '\S') GROUP BY 1 HAVING count(*) > 1
+"""
+
+SPAM_TERM_ASSOCIATION_SQL = _PARSED + _LEMMAS + """
+, n AS (SELECT sum(is_spam) AS spam, count(*) - sum(is_spam) AS ham FROM parsed)
+, cells AS (
+  SELECT d.lemma, CAST(sum(p.is_spam) AS DOUBLE) AS a, CAST(count(*) - sum(p.is_spam) AS DOUBLE) AS b
+  FROM (SELECT DISTINCT msg_id, lemma FROM lem) d JOIN parsed p USING (msg_id) GROUP BY d.lemma
+), filled AS (SELECT lemma, a, b, n.spam - a AS c, n.ham - b AS d FROM cells CROSS JOIN n)
+SELECT lemma, CAST(a AS BIGINT) AS spam_messages, CAST(b AS BIGINT) AS ham_messages,
+       (a + b + c + d) * (a * d - b * c) ** 2 / NULLIF((a + b) * (c + d) * (a + c) * (b + d), 0) AS chi_square
+FROM filled
+"""
+
 APPROX_TOP_TERMS_SQL = _PARSED + _LEMMAS + """
 , counts AS (
   SELECT p.label, d.lemma, count(*) AS messages

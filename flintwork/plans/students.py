@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintwork.functions.random import keyed_uniform
+from flintwork.operators.evaluation import regression_errors
 from flintwork.session import read_table
-from flintwork.sources.student_records import parse_student_lines
+from flintwork.sources.student_records import INTEGER_FIELDS, STUDENT_FIELDS, parse_student_lines
+
+SPLIT_SEED = 20240611
 
 
 def load_student_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,10 +34,35 @@ def student_grade_by_school(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("failures").alias("avg_failures"))
 
 
+def predict_student_grades(spark: SparkSession, folder: str, test_share: float = 0.2) -> DataFrame:
+    """Held-out errors of a linear regression of the final grade on all other fields.
+
+    Text fields are unordered categories, learned from training rows; a category first met in a test row
+    counts as unknown. The split is a pure function of ``line_no``.
+    """
+    texts = [name for name in STUDENT_FIELDS if name not in INTEGER_FIELDS]
+    numbers = [name for name in STUDENT_FIELDS if name in INTEGER_FIELDS and name != "g3"]
+    held_out = keyed_uniform("line_no", SPLIT_SEED, "grade split") < test_share
+    rows = load_student_records(spark, folder).withColumn("held_out", held_out).cache()
+    train = rows.filter("not held_out")
+    coded, used = [f"{name}_code" for name in texts], [f"{name}_used" for name in texts]
+    model = Pipeline(stages=[
+        StringIndexer(inputCols=texts, outputCols=coded, handleInvalid="keep"),
+        OneHotEncoder(inputCols=coded, outputCols=used),
+        VectorAssembler(inputCols=[*numbers, *used], outputCol="features"),
+        LinearRegression(labelCol="g3", regParam=0.01)]).fit(train)
+    seen = train.agg(F.count(F.lit(1)).alias("rows"), F.avg("g3").alias("mean")).first()
+    scored = model.transform(rows.filter("held_out")).withColumn("baseline", F.lit(seen["mean"]))
+    errors = regression_errors(scored, "g3", "prediction").first()
+    baseline = regression_errors(scored, "g3", "baseline").first()
+    rows.unpersist()
+    return spark.createDataFrame([(seen["rows"], errors["rows"], errors["sse"], errors["mse"], baseline["mse"])],
+                                 "train_rows bigint, test_rows bigint, sse double, mse double, mse_baseline double")
+
+
 # Reference SQL (DuckDB dialect) over the input tables, stating each result exactly.
 
 def _student_sql() -> str:
-    from flintwork.sources.student_records import INTEGER_FIELDS, STUDENT_FIELDS
     cols, checks = [], ["len(f) >= 33"]
     for i, name in enumerate(STUDENT_FIELDS, start=1):
         if name in INTEGER_FIELDS:

@@ -112,3 +112,12 @@ def test_sample_and_draws(spark, data_root):
     assert abs(m[0] - 5) <= 4 * math.sqrt(8.34 / n) and m[1] >= 0 and m[2] < 10
     for k, share in d.groupBy(F.floor("draw")).count().collect():
         assert abs(share / n - 0.1) <= 4 * math.sqrt(0.09 / n)
+
+
+def test_species_are_told_apart_on_held_out_rows(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    rows = {row.species: row for row in FL.classify_flower_species(spark, folder).collect()}
+    sizes = _complete(folder)["species"].str.strip().str.lower().value_counts()
+    assert {name: row.train_rows + row.test_rows for name, row in rows.items()} == {name: sizes[name] for name in FL.SPECIES}
+    assert all(sum(row[f"predicted_{name}"] for name in FL.SPECIES) == row.test_rows for row in rows.values())
+    assert sum(row[f"predicted_{name}"] for name, row in rows.items()) >= 0.9 * sum(row.test_rows for row in rows.values())

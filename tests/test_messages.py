@@ -24,6 +24,8 @@ CASES = [
     (M.duplicate_message_report, M.DUPLICATE_MESSAGE_REPORT_SQL),
     (M.late_message_report, M.LATE_MESSAGE_REPORT_SQL),
     (M.sender_spam_profile, M.SENDER_SPAM_PROFILE_SQL),
+    (M.spam_campaigns, M.SPAM_CAMPAIGNS_SQL),
+    (M.spam_term_association, M.SPAM_TERM_ASSOCIATION_SQL),
     (M.approx_top_terms, M.APPROX_TOP_TERMS_SQL),
 ]
 

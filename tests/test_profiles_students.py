@@ -1,3 +1,5 @@
+import math
+
 import pytest
 
 from flintwork.plans import profiles as P
@@ -9,6 +11,7 @@ CASES = [
     (P.profiles_registered_after, P.PROFILES_REGISTERED_AFTER_SQL),
     (P.profile_field_census, P.PROFILE_FIELD_CENSUS_SQL),
     (P.profile_snapshot, P.PROFILE_SNAPSHOT_SQL),
+    (P.profile_snapshot_batches, P.PROFILE_SNAPSHOT_BATCHES_SQL),
     (P.profile_company_summary, P.PROFILE_COMPANY_SUMMARY_SQL),
     (P.profile_tag_counts, P.PROFILE_TAG_COUNTS_SQL),
     (P.normalize_profile_dob, P.NORMALIZE_PROFILE_DOB_SQL),
@@ -22,3 +25,11 @@ CASES = [
 def test_profiles_and_students_match_sql(spark, data_root, job, sql, which):
     folder = f"{data_root}/{which}"
     assert_matches(job(spark, folder), folder, sql)
+
+
+def test_grades_are_predicted_from_the_other_fields(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    row = S.predict_student_grades(spark, folder).first()
+    assert row.train_rows + row.test_rows == S.load_student_records(spark, folder).count()
+    assert math.isclose(row.sse, row.mse * row.test_rows, rel_tol=1e-9)
+    assert row.mse < 0.6 * row.mse_baseline
