@@ -43,7 +43,9 @@ def predict_student_grades(spark: SparkSession, folder: str, test_share: float =
     texts = [name for name in STUDENT_FIELDS if name not in INTEGER_FIELDS]
     numbers = [name for name in STUDENT_FIELDS if name in INTEGER_FIELDS and name != "g3"]
     held_out = keyed_uniform("line_no", SPLIT_SEED, "grade split") < test_share
-    rows = load_student_records(spark, folder).withColumn("held_out", held_out).cache()
+    # Category names may not be empty, so each value gets a mark in front.
+    marked = {name: F.concat(F.lit("="), F.col(name)) for name in texts}
+    rows = load_student_records(spark, folder).withColumns({"held_out": held_out, **marked}).cache()
     train = rows.filter("not held_out")
     coded, used = [f"{name}_code" for name in texts], [f"{name}_used" for name in texts]
     model = Pipeline(stages=[
