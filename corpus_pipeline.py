@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintwork.llm import exact_dedup, near_copies, packing, quality
-from flintwork.llm.storage import stored, vocabulary_file
+from flintwork.llm.storage import numbered, stored, vocabulary_file
 from flintwork.session import read_table
 
 # Documents whose probability of good quality is lower are rejected.
@@ -18,11 +18,15 @@ ACCEPTED = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts, learned from the labelled ones among ``docs``."""
+    """Documents that the quality classifier accepts, learned from the labelled ones among ``docs``.
+
+    Each row is judged by its own text, also where a ``doc_id`` is missing or repeats.
+    """
     model = quality.learn(docs, read_table(spark, folder, "labels"))
-    rejected = stored(quality.score_texts(docs, model).filter(F.col("score") < ACCEPTED)
-                      .select(F.col("doc_id").alias("__rejected")).distinct(), "rejected")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["__rejected"]), "left_anti")
+    rows = numbered(docs)
+    rejected = stored(quality.score_texts(rows.select(F.col("__row").alias("doc_id"), "text"), model)
+                      .filter(F.col("score") < ACCEPTED).select(F.col("doc_id").alias("__row")), "rejected")
+    return rows.join(rejected, "__row", "left_anti").drop("__row")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

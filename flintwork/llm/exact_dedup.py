@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flintwork.llm.storage import stored
+from flintwork.llm.storage import numbered, one_of_each, stored
 from flintwork.session import read_table
 
 # Fingerprints in one merged section, and repeated fingerprints that may be broadcast (8 bytes each).
@@ -134,9 +134,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all columns, less those whose text stays under another ``doc_id``."""
-    dropped = stored(exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("__dropped")), "copies")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["__dropped"]), "left_anti")
+    """One row of ``docs``, with all columns, for each text: that with the largest ``doc_id``.
+
+    A row without ``doc_id`` stays only if no copy has one. Of copies that share the largest, any one stays.
+    """
+    rows = numbered(docs)
+    copies = exact_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).filter("group_size > 1")
+    return one_of_each(rows, copies.select(F.col("doc_id").alias("__row"), F.col("keep_id").alias("group")),
+                       F.max(F.struct("doc_id", "__row")))
 
 
 def documents_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flintwork.llm.storage import map_rows, stored
+from flintwork.llm.storage import map_rows, numbered, one_of_each, stored
 from flintwork.llm.words import WordMemory, per_worker
 from flintwork.session import read_table
 
@@ -230,10 +230,14 @@ def _classes(signed: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all columns, less those that are near copies of one that stays."""
-    dropped = stored(near_copies(docs).filter("doc_id is null or doc_id != class_id").filter("class_id is not null")
-                     .select(F.col("doc_id").alias("__dropped")).distinct(), "near-copies")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["__dropped"]), "left_anti")
+    """One row of ``docs``, with all columns, for each class of near copies: that with the lowest ``doc_id``.
+
+    A row without ``doc_id`` stays only if no other of its class has one. Of rows that share the lowest, any one stays.
+    """
+    rows = numbered(docs)
+    linked = near_copies(rows.select(F.col("__row").alias("doc_id"), "text")).filter("n_links > 0")
+    return one_of_each(rows, linked.select(F.col("doc_id").alias("__row"), F.col("class_id").alias("group")),
+                       F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")))
 
 
 def documents_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flintwork.session import shared_dir
 
@@ -28,6 +29,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with a number in ``__row`` that no other row has; a ``doc_id`` can be missing or repeat."""
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, stays: Column) -> DataFrame:
+    """The ``numbered`` rows, without their number, less all but one of each group.
+
+    ``groups`` has ``__row`` and ``group``; rows that it leaves out stay. ``stays`` aggregates ``doc_id``
+    and ``__row`` of a group to a struct with the ``__row`` that stays.
+    """
+    members = stored(groups.join(rows.select("__row", F.col("doc_id").cast("long")), "__row"), "members")
+    kept = members.groupBy("group").agg(stays.alias("stays")).select("stays.__row")
+    dropped = stored(members.select("__row").join(kept, "__row", "left_anti"), "dropped")
+    return rows.join(dropped, "__row", "left_anti").drop("__row")
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
     """Content of a tokenizer file (a few MB) in ``folder``, by default ``$TOKENIZER_DIR``.
 

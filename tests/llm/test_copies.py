@@ -39,6 +39,17 @@ def test_largest_id_of_equal_texts_stays(spark):
     assert exact_dedup.exact_duplicates(documents(spark, [])).count() == 0
 
 
+def test_copies_are_dropped_by_row_not_by_id(spark):
+    near = SENTENCE.replace(" ", "  ")
+    rows = [(5, SENTENCE), (9, SENTENCE), (5, "no copy"), (None, SENTENCE), (None, "alone"), (None, "twice"),
+            (None, "twice"), (7, "same row"), (7, "same row"), (9, near), (5, near)]
+    kept = [(row.doc_id, row.text) for row in exact_dedup.without_copies(documents(spark, rows)).collect()]
+    others = [(5, "no copy"), (None, "alone"), (None, "twice"), (7, "same row")]
+    assert sorted(kept, key=str) == sorted([(9, SENTENCE), (9, near), *others], key=str)
+    kept = [(row.doc_id, row.text.split()) for row in near_copies.one_of_each_class(documents(spark, rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(i, text.split()) for i, text in [(5, SENTENCE), *others]], key=str)
+
+
 def edited(words, draw, changes):
     words = list(words)
     for _ in range(changes):

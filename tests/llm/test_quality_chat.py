@@ -51,6 +51,19 @@ def test_each_participant_sees_the_dialogue_as_assistant(spark):
     assert chat.rotate_perspectives(frame.limit(0)).count() == 0
 
 
+def test_quality_stage_rejects_by_row_not_by_id(spark, monkeypatch):
+    # "bad" and "good" stand for texts of either quality in this test.
+    rows = [(1, "good a"), (1, "bad a"), (None, "good b"), (None, "bad b"), (2, "good c"), (2, "good c")]
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
+    monkeypatch.setattr(quality, "learn", lambda *_: None)
+    monkeypatch.setattr(quality, "score_texts", lambda docs, _: docs.selectExpr(
+        "doc_id", "if(text like 'good%', 0.9D, 0.1D) as score"))
+    docs = documents(spark, rows)
+    kept = corpus_pipeline.keep_good_quality(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(row.text for row in kept.collect()) == ["good a", "good b", "good c", "good c"]
+
+
 def test_pipeline_stages_keep_columns_and_good_documents(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = read_table(spark, folder, "documents")
