@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintwork.llm.storage import map_rows
-from flintwork.llm.words import WordMemory, packed
+from flintwork.llm.words import WordMemory
 from flintwork.session import read_table
 
 BUCKETS = 1 << 17
 CHARACTERS = (3, 4)
 # Stands for a word that repeats the one before it; no word contains white space.
 REPEATED = "\n"
+# Longer words, such as whole sentences of scripts without spaces, are not remembered.
+LONGEST_REMEMBERED = 64
 # Learning takes at most so many labelled documents, whichever the corpus' size.
 SAMPLE_ROWS = 6_000
 LEAST_STEPS = 6_000
@@ -35,9 +38,13 @@ def words_of(text: str | None) -> list[str]:
     return [REPEATED if word == last else word for word, last in zip(words, ["", *words], strict=False)]
 
 
-def word_features(word: str) -> list[int]:
-    """Buckets of a word and of its character groups, its borders marked."""
-    marked = f"<{word[:200]}>".encode()
+def word_features(word: str) -> list[int] | np.ndarray:
+    """Buckets of a word and of all its character groups, its borders marked."""
+    marked = f"<{word}>".encode()
+    if len(word) > LONGEST_REMEMBERED:
+        # An array takes a tenth of a list's memory; for short words a list is faster.
+        groups = (crc32(marked[i:i + n]) for n in CHARACTERS for i in range(len(marked) - n + 1))
+        return np.fromiter(chain([crc32(word.encode())], groups), "<u4") % BUCKETS
     return [crc32(word.encode()) % BUCKETS,
             *(crc32(marked[i:i + n]) % BUCKETS for n in CHARACTERS for i in range(len(marked) - n + 1))]
 
@@ -58,7 +65,7 @@ class QualityModel:
             return complex(odds[features].sum(), len(features))
 
         # The real part sums log-odds and the imaginary part counts features, in one pass.
-        values = WordMemory(of_word)
+        values = WordMemory(of_word, longest=LONGEST_REMEMBERED)
 
         def score(text: str | None) -> float:
             total = sum(values.of(words_of(text)))
@@ -76,7 +83,7 @@ def bag_of(text: str | None, features: WordMemory) -> bytes:
 
 def packed_features(remembered: int = 300_000) -> WordMemory:
     """Packed buckets of each word, for ``bag_of``."""
-    return WordMemory(lambda word: packed(word_features(word)), remembered)
+    return WordMemory(lambda word: np.asarray(word_features(word), "<u4").tobytes(), remembered, LONGEST_REMEMBERED)
 
 
 def fit(bags: list[bytes], labels: list[int], size: int = 8, epochs: int = 3, rate: float = 4.0,

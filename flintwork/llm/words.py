@@ -53,15 +53,18 @@ def lower_composed(text: str) -> str:
 class WordMemory(dict):
     """Values of words, computed the first time that a worker meets each word.
 
-    At most ``remembered`` words are kept; beyond that the memory starts afresh, which bounds a
-    worker's memory and never changes a result.
+    At most ``remembered`` words are kept; beyond that the memory starts afresh. Words of more than
+    ``longest`` characters, if given, are computed each time. Both bound a worker's memory and never
+    change a result.
     """
 
-    def __init__(self, compute: Callable[[str], object], remembered: int = 800_000):
+    def __init__(self, compute: Callable[[str], object], remembered: int = 800_000, longest: int | None = None):
         super().__init__()
-        self.compute, self.remembered = compute, remembered
+        self.compute, self.remembered, self.longest = compute, remembered, longest
 
     def __missing__(self, word: str) -> object:
+        if self.longest is not None and len(word) > self.longest:
+            return self.compute(word)
         if len(self) >= self.remembered:
             self.clear()
         value = self[word] = self.compute(word)

@@ -1,6 +1,9 @@
 """The quality classifier on held-out rows, chat rendering, and the pipeline's stages."""
 
 import os
+from zlib import crc32
+
+import numpy as np
 
 import corpus_pipeline
 from flintwork.llm import chat, quality
@@ -23,6 +26,18 @@ def test_quality_of_odd_rows_without_labels(spark):
     assert len(scores) == documents(spark).count() and {row.score for row in scores} == {0.5}
 
 
+def test_texts_without_spaces_are_read_to_their_end():
+    # Made-up text: one sentence without spaces, longer than any word that is remembered.
+    start, end = "天地玄黄宇宙洪荒" * 50, "日月盈昃"
+    inside = {crc32(end.encode()[i:i + 3]) % quality.BUCKETS for i in range(len(end.encode()) - 2)}
+    memory = quality.packed_features()
+    assert inside <= set(np.frombuffer(memory[start + end], "<u4").tolist()) and not memory
+    odds = np.zeros(quality.BUCKETS, np.float32)
+    odds[list(inside - set(quality.word_features(start)))] = 1e6
+    score = quality.QualityModel(odds, 0.0).scorer()
+    assert score(start + end) > 0.99 and score(start) == 0.5
+
+
 def test_repeated_ids_teach_one_text_per_label(spark, monkeypatch):
     learned = []
     monkeypatch.setattr(quality, "fit", lambda bags, labels: learned.extend(zip(bags, labels, strict=True)))
