@@ -15,8 +15,8 @@ from flintwork.operators.ordering import with_positions
 from flintwork.session import read_table
 
 SHINGLE_WORDS = 5
-# One in so many shingles is kept.
-KEPT_OF = 8
+# One in so many shingles is kept; with fewer, short texts often share no kept one with a text that contains them.
+KEPT_OF = 2
 
 
 def _with(value: Column, body) -> Column:

@@ -123,6 +123,13 @@ def test_share_of_a_part_in_its_whole(spark):
     assert row.part == 1 and abs(row.whole - 0.2) < 0.06 and row.merged > 0.97
 
 
+def test_short_texts_are_found_in_a_longer_one(spark):
+    parts = [" ".join(f"p{i}w{j}" for j in range(24)) for i in range(200)]
+    rows = spark.createDataFrame([(part, " ".join(parts)) for part in parts], "part string, whole string")
+    shares = rows.select(fingerprints.contained(fingerprints.sketch(F.col("part")), fingerprints.sketch(F.col("whole"))).alias("share"))
+    assert shares.filter("share > 0.5").count() == len(parts)
+
+
 def test_one_more_shard_only_takes(spark):
     keys = np.arange(20000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     before = sharding.jump_hash(keys, 1)
