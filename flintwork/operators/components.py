@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from flintwork.session import checkpoint
 
+# The links of one key are dealt to at most so many groups, so a hub's links are joined by many tasks.
+HUB_PARTS = 64
+
 
 def shared_value_links(owned: DataFrame, key: str, value: str) -> DataFrame:
     """Links (``node``, ``peer``) that hold the keys of each value together.
@@ -18,6 +21,19 @@ def shared_value_links(owned: DataFrame, key: str, value: str) -> DataFrame:
     return owned.join(first, value).select(F.col(key).alias("node"), "peer").filter("node != peer").distinct()
 
 
+def with_smallest_peer(links: DataFrame, parts: int = HUB_PARTS) -> DataFrame:
+    """Add ``least``, the smallest ``peer`` of the link's ``node``.
+
+    The links of a node are split by a hash of their peer. Each part finds its minimum, the minima
+    meet in one row per node and part, and that row goes back to its part alone.
+    """
+    dealt = links.withColumn("part", F.pmod(F.xxhash64("peer"), F.lit(parts)).cast("int"))
+    per_part = dealt.groupBy("node", "part").agg(F.min("peer").alias("least"))
+    least = (per_part.groupBy("node").agg(F.min("least").alias("least"), F.collect_list("part").alias("parts"))
+             .select("node", "least", F.explode("parts").alias("part")))
+    return dealt.join(least, ["node", "part"]).select("node", "peer", "least")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest key (``root``) that each ``node`` of ``links`` reaches, however long the chain.
 
@@ -30,12 +46,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = links.union(links.select("peer", "node"))
-        smallest = both.groupBy("node").agg(F.least(F.min("peer"), F.col("node")).alias("root"))
-        hung = (both.filter("peer > node").join(smallest, "node")
-                .select(F.col("peer").alias("node"), F.col("root").alias("peer")).distinct())
-        nearest = hung.join(hung.groupBy("node").agg(F.min("peer").alias("root")), "node")
-        links = checkpoint(nearest.select("node", F.col("root").alias("peer"))
-                           .union(nearest.filter("peer != root").select("peer", "root")).distinct())
+        hung = (with_smallest_peer(both).filter("peer > node")
+                .select(F.col("peer").alias("node"), F.least("least", "node").alias("peer")).distinct())
+        nearest = with_smallest_peer(hung)
+        links = checkpoint(nearest.select("node", F.col("least").alias("peer"))
+                           .union(nearest.filter("peer != least").select("peer", "least")).distinct())
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "peer").cast("decimal(38,0)"))).first()
         if state == seen:
             return links.select("node", F.col("peer").alias("root"))
