@@ -81,9 +81,9 @@ def bag_of(text: str | None, features: WordMemory) -> bytes:
     return buckets.tobytes() + (counts / max(1, len(found))).astype("<f4").tobytes()
 
 
-def packed_features(remembered: int = 300_000) -> WordMemory:
+def packed_features() -> WordMemory:
     """Packed buckets of each word, for ``bag_of``."""
-    return WordMemory(lambda word: np.asarray(word_features(word), "<u4").tobytes(), remembered, LONGEST_REMEMBERED)
+    return WordMemory(lambda word: np.asarray(word_features(word), "<u4").tobytes(), longest=LONGEST_REMEMBERED)
 
 
 def fit(bags: list[bytes], labels: list[int], size: int = 8, epochs: int = 3, rate: float = 4.0,

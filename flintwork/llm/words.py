@@ -11,6 +11,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from sys import getsizeof
 
 import regex
 
@@ -50,24 +51,40 @@ def lower_composed(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
+# Bytes that the remembered words of one worker may take, with their values.
+REMEMBERED_BYTES = 64_000_000
+# What an entry takes besides its word and value, about.
+ENTRY_BYTES = 110
+
+
+def size_of(value: object) -> int:
+    """Bytes of a value and, for a tuple, of what it holds."""
+    return getsizeof(value) + (sum(map(size_of, value)) if isinstance(value, tuple) else 0)
+
+
 class WordMemory(dict):
     """Values of words, computed the first time that a worker meets each word.
 
-    At most ``remembered`` words are kept; beyond that the memory starts afresh. Words of more than
-    ``longest`` characters, if given, are computed each time. Both bound a worker's memory and never
-    change a result.
+    Words and values of at most ``remembered`` bytes are kept; beyond that the memory starts afresh. Words
+    of more than ``longest`` characters, if given, are computed each time. Both bound a worker's memory and
+    never change a result.
     """
 
-    def __init__(self, compute: Callable[[str], object], remembered: int = 800_000, longest: int | None = None):
+    def __init__(self, compute: Callable[[str], object], remembered: int = REMEMBERED_BYTES, longest: int | None = None):
         super().__init__()
-        self.compute, self.remembered, self.longest = compute, remembered, longest
+        self.compute, self.remembered, self.longest, self.bytes = compute, remembered, longest, 0
 
     def __missing__(self, word: str) -> object:
+        value = self.compute(word)
         if self.longest is not None and len(word) > self.longest:
-            return self.compute(word)
-        if len(self) >= self.remembered:
+            return value
+        size = ENTRY_BYTES + getsizeof(word) + size_of(value)
+        if self.bytes + size > self.remembered:
             self.clear()
-        value = self[word] = self.compute(word)
+            self.bytes = 0
+        if size <= self.remembered:
+            self[word] = value
+            self.bytes += size
         return value
 
     def of(self, words: Iterable[str]) -> Iterator:
