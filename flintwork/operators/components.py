@@ -34,6 +34,13 @@ def with_smallest_peer(links: DataFrame, parts: int = HUB_PARTS) -> DataFrame:
     return dealt.join(least, ["node", "part"]).select("node", "peer", "least")
 
 
+def are_stars(links: DataFrame) -> bool:
+    """Whether every node has a single peer that is no node itself."""
+    ends = links.select("node", F.lit(1).alias("up")).union(links.select("peer", F.lit(0)))
+    return (ends.groupBy("node").agg(F.sum("up").alias("peers"), F.min("up").alias("least"))
+            .filter("peers > 1 or (peers = 1 and least = 0)").isEmpty())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest key (``root``) that each ``node`` of ``links`` reaches, however long the chain.
 
@@ -43,15 +50,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = checkpoint(links.select(F.greatest("node", "peer").alias("node"), F.least("node", "peer").alias("peer"))
                        .filter("node != peer").distinct())
-    seen = None
-    while True:
+    while not are_stars(links):
         both = links.union(links.select("peer", "node"))
-        hung = (with_smallest_peer(both).filter("peer > node")
-                .select(F.col("peer").alias("node"), F.least("least", "node").alias("peer")).distinct())
-        nearest = with_smallest_peer(hung)
-        links = checkpoint(nearest.select("node", F.col("least").alias("peer"))
-                           .union(nearest.filter("peer != least").select("peer", "least")).distinct())
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "peer").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return links.select("node", F.col("peer").alias("root"))
-        seen = state
+        hung = checkpoint(with_smallest_peer(both).filter("peer > node")
+                          .select(F.col("peer").alias("node"), F.least("least", "node").alias("peer")).distinct())
+        lower = F.array(F.struct("node", F.col("least").alias("peer")), F.struct(F.col("peer").alias("node"), F.col("least").alias("peer")))
+        links = checkpoint(with_smallest_peer(hung).select(F.inline(lower)).filter("node != peer").distinct())
+    return links.select("node", F.col("peer").alias("root"))

@@ -17,18 +17,31 @@ from flintwork.session import checkpoint
 
 _PART = "__range_part"
 _LOCAL = "__range_local"
+# Input bytes, as stored, that one key range may hold.
+RANGE_BYTES = 64 << 20
+MOST_RANGES = 100_000
+# Sources without statistics report sizes from here on.
+UNKNOWN_BYTES = 1 << 60
+
+
+def input_bytes(df: DataFrame) -> int | None:
+    """Bytes of the tables that ``df`` reads, by the plan's statistics; None where a source doesn't know its size."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    return None if any(size >= UNKNOWN_BYTES for size in sizes) else sum(sizes)
 
 
 def range_count(df: DataFrame) -> int:
-    """Number of key ranges for ``df``: twice its input files, at least the default
-    parallelism, at most the session's shuffle partitions.
+    """Number of key ranges for ``df``, so that a range stays small however few files hold the rows.
 
-    Input files come from the plan's metadata, so nothing is executed to size
-    the ranges.
+    One for each ``RANGE_BYTES`` of input; at least twice the input files and the default parallelism, as
+    far as the session's shuffle partitions go. All of this comes from the plan's metadata, so nothing is
+    executed to size the ranges.
     """
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, max(spark.sparkContext.defaultParallelism, 2 * len(df.inputFiles()))))
+    usual = max(1, min(configured, max(spark.sparkContext.defaultParallelism, 2 * len(df.inputFiles()))))
+    return max(usual, min(MOST_RANGES, -(-(input_bytes(df) or 0) // RANGE_BYTES)))
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], name: str = "pos",
@@ -101,30 +114,30 @@ def top_k(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
 
 def running_share(df: DataFrame, value: str, order: Sequence[Column], by: Sequence[str] = (),
                   rank: str = "rank", share: str = "share") -> DataFrame:
-    """1-based rank and running sum divided by the total, within each group of ``by``.
+    """1-based rank and running sum divided by the total, within each group of ``by`` (null is a group).
 
-    With groups the window is partitioned by them; without, the running sum is
-    built from per-range prefix sums so no task holds the whole table.
+    Prefix sums are built per group and key range, so a group larger than a task is summed by many. A
+    range border cuts one group at most, so the sums carried over borders are a table of two rows per
+    range. ``order`` must be a total order within a group; the share is null where the total is 0.
     """
-    if by:
-        w = Window.partitionBy(*by).orderBy(*order)
-        total = F.sum(value).over(Window.partitionBy(*by))
-        run = F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return df.withColumn(rank, F.row_number().over(w)).withColumn(share, run / total)
-    n = range_count(df)
-    ranged = checkpoint(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = checkpoint(df.repartitionByRange(range_count(df), *[F.col(c) for c in by], *order)
                         .withColumn(_PART, F.spark_partition_id()))
-    per_range = (ranged.groupBy(_PART).agg(F.sum(value).alias("__s"), F.count(F.lit(1)).alias("__c"))
-                 .withColumn("__s_before", F.coalesce(F.sum("__s").over(
-                     Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                 .withColumn("__c_before", F.coalesce(F.sum("__c").over(
-                     Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                 .withColumn("__total", F.sum("__s").over(Window.orderBy(F.lit(1)).rowsBetween(
-                     Window.unboundedPreceding, Window.unboundedFollowing))))
-    inside = Window.partitionBy(_PART).orderBy(*order)
-    return (ranged.withColumn("__r", F.row_number().over(inside))
-            .withColumn("__run", F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .join(F.broadcast(per_range.select(_PART, "__s_before", "__c_before", "__total")), _PART)
-            .withColumn(rank, F.col("__c_before") + F.col("__r"))
-            .withColumn(share, (F.col("__s_before") + F.col("__run")) / F.col("__total"))
-            .drop(_PART, "__r", "__run", "__s_before", "__c_before", "__total"))
+    everything = Window.partitionBy(*by)
+    earlier = everything.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ranged.groupBy(_PART, *by).agg(F.sum(value).alias("__sum"), F.count(F.lit(1)).alias("__rows"))
+    carried = pieces.select(
+        F.col(_PART).alias("__piece"), *[F.col(c).alias(f"__by{i}") for i, c in enumerate(by)],
+        F.sum("__sum").over(earlier).alias("__sum_before"), F.sum("__rows").over(earlier).alias("__rows_before"),
+        F.sum("__sum").over(everything).alias("__total"), F.count(F.lit(1)).over(everything).alias("__pieces")
+    ).filter("__pieces > 1")
+    same = F.col(_PART) == F.col("__piece")
+    for i, c in enumerate(by):
+        same = same & F.col(c).eqNullSafe(F.col(f"__by{i}"))
+    here = Window.partitionBy(_PART, *by)
+    so_far = here.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (ranged.withColumn("__rank", F.row_number().over(here.orderBy(*order)))
+             .withColumn("__run", F.sum(value).over(so_far)).withColumn("__all", F.sum(value).over(here)))
+    run = F.col("__run") + F.coalesce("__sum_before", F.lit(0))
+    return local.join(F.broadcast(carried), same, "left").select(
+        *df.columns, (F.col("__rank") + F.coalesce("__rows_before", F.lit(0))).alias(rank),
+        F.try_divide(run, F.coalesce("__total", "__all")).alias(share))
