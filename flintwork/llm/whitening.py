@@ -20,9 +20,9 @@ from flintwork.llm.storage import stored
 from flintwork.session import read_table
 
 COMPONENTS = 8
-DEGREE = 8
+DEGREE = 6
 # Trial directions for each component wanted.
-SPARE = 4
+SPARE = 5
 # Largest residual of a component, as a share of the largest eigenvalue.
 TOLERANCE = 1e-12
 MOST_ROUNDS = 200
@@ -119,7 +119,7 @@ def damped(times, q: np.ndarray, low: float, high: float, top: float, degree: in
     return now
 
 
-def lower_end(times, width: int, steps: int = 10) -> float:
+def lower_end(times, width: int, steps: int = 4) -> float:
     """About the smallest eigenvalue of the matrix behind ``times``, by a short Lanczos run; never below 0."""
     basis = [np.full((width, 1), width**-0.5)]
     diagonal, beside = [], []
