@@ -52,3 +52,9 @@ def keyed_poisson(key: Column | str, seed: int, mean: float, salt: str = "") ->
     u = keyed_uniform(key, seed, salt)
     cdf = F.array(*[F.lit(c) for c in poisson_cdf(mean)])
     return F.size(F.filter(cdf, lambda c: c <= u)).cast("int")
+
+
+def gaussian_row(key: Column | str, seed: int, size: int, sd: float = 1.0) -> Column:
+    """``size`` normal draws as one row of a matrix: element (key, j) follows from the seed, the key and j alone."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda j: keyed_gaussian(F.struct(key, j), seed, 0.0, sd, "row"))

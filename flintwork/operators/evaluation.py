@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,3 +88,44 @@ def regression_errors(df: DataFrame, label: str, pred: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(r * r).alias("sse"),
                   F.avg(r * r).alias("mse"), F.avg(r).alias("mean_residual"),
                   F.max(F.abs(r)).alias("max_abs_residual"))
+
+
+def auc_interval(df: DataFrame, label: str, score: str, level: float = 0.95, replicates: int = 2000,
+                 seed: int = 20240601) -> DataFrame:
+    """One row: ``rows``, ``auc`` (ties count one half) and its bootstrap interval ``auc_low`` to ``auc_high``.
+
+    All replicates are drawn in one pass. A row drawn with replacement occurs a Poisson number of times, so
+    each score has a vector of drawn positives and negatives, which follow from the seed and the score alone.
+    Ranges of scores are summed by their own tasks and then joined in order: one row of vectors per range.
+    """
+    per_score = df.groupBy(F.col(score).cast("double").alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+
+    def add_up(batches):
+        first, pos, neg, wins = None, *np.zeros((3, replicates + 1))
+        for batch in batches:
+            for value, *counts in zip(*(column.to_pylist() for column in batch.columns)):
+                draw = np.random.Generator(np.random.Philox(key=[seed, int(np.float64(value).view(np.uint64))]))
+                # The first place has the true counts.
+                drawn_pos, drawn_neg = (np.append(count, draw.poisson(count, replicates)) for count in counts)
+                first = value if first is None else first
+                wins += drawn_pos * (neg + drawn_neg / 2)
+                pos += drawn_pos
+                neg += drawn_neg
+        if first is not None:
+            yield pa.RecordBatch.from_pydict({"first": pa.array([first], pa.float64()),
+                                              **{name: pa.array([v]) for name, v in (("pos", pos), ("neg", neg), ("wins", wins))}})
+
+    ranges = (per_score.repartitionByRange("score").sortWithinPartitions("score")
+              .mapInArrow(add_up, "first double, pos array<double>, neg array<double>, wins array<double>").collect())
+    pos, neg, wins = np.zeros((3, replicates + 1))
+    for part in sorted(ranges, key=lambda part: part["first"]):
+        wins += np.array(part["wins"]) + np.array(part["pos"]) * neg
+        pos += part["pos"]
+        neg += part["neg"]
+    found = (None, None, None)
+    if pos[0] and neg[0]:
+        both = (pos > 0) & (neg > 0)
+        area = wins[both] / (pos[both] * neg[both])
+        found = float(area[0]), *(float(x) for x in np.quantile(area[1:], [(1 - level) / 2, (1 + level) / 2]))
+    return df.sparkSession.createDataFrame([(int(pos[0] + neg[0]), *found)], "rows long, auc double, auc_low double, auc_high double")

@@ -243,6 +243,37 @@ def link_duplicate_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return group_duplicates(_contacts(spark, folder).unionByName(_updates(spark, folder)))
 
 
+def contacts_by_number(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of both extracts in the order of their ids as numbers; ids that are no numbers come first."""
+    rows = _contacts(spark, folder).unionByName(_updates(spark, folder))
+    plain = F.regexp_replace("id", r"^\s+|\s+$", "")
+    number = F.when(plain.rlike(r"^[+-]?[0-9]+\z"), plain.try_cast("bigint"))
+    order = ["id_number", *CONTACT_COLUMNS]
+    placed = with_positions(rows.withColumn("id_number", number), [F.asc_nulls_first(c) for c in order], "position")
+    return placed.select("position", *order)
+
+
+def merge_groups(contacts: DataFrame, updates: DataFrame, path: str) -> DataFrame:
+    """One record per group of contacts that belong together, stored at ``path`` in place of the last version.
+
+    Rows of a group are ranked as when single ids are reconciled: the longest name, then updates, then the
+    greatest e-mail, phone and name. Each field comes from the first row where it is not blank.
+    """
+    rows = contacts.withColumn("__late", F.lit(0)).unionByName(updates.withColumn("__late", F.lit(1)))
+    groups = group_duplicates(rows).select(F.col("id").alias("member"), "group_id")
+    preference = F.struct(F.coalesce(F.char_length("student_name"), F.lit(0)), "__late", "email", "phone", "student_name")
+    fields = [F.max_by(c, F.when(F.col(c).rlike(r"\S"), preference)).alias(c) for c in CONTACT_COLUMNS[1:]]
+    merged = (rows.join(groups, F.col("id") == F.col("member")).groupBy("group_id")
+              .agg(F.sort_array(F.collect_set("id")).alias("ids"), *fields))
+    merged.write.mode("overwrite").parquet(path)
+    return contacts.sparkSession.read.parquet(path)
+
+
+def merge_linked_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """The master contact list, with one record for each group of linked contacts of both extracts."""
+    return merge_groups(_contacts(spark, folder), _updates(spark, folder), output_path(spark, "master_contacts", folder))
+
+
 # Reference SQL (DuckDB dialect) over the input tables, stating each result exactly.
 
 CONTACT_REPORT_SQL = """
@@ -324,3 +355,15 @@ CONTACTS_AVRO_PARQUET_SQL = "SELECT id, student_name AS name, phone, email FROM
 CONTACTS_JDBC_ROUNDTRIP_SQL = """
 SELECT CAST(id AS BIGINT) AS id, student_name AS name, phone, email FROM contacts
 """
+
+CONTACTS_BY_NUMBER_SQL = r"""
+WITH both_lists AS (
+  SELECT id, student_name, phone, email FROM contacts UNION ALL SELECT id, student_name, phone, email FROM contact_updates
+), numbered AS (
+  SELECT *, CASE WHEN regexp_full_match(regexp_replace(id, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+                 THEN TRY_CAST(regexp_replace(id, '^\s+|\s+$', '', 'g') AS BIGINT) END AS id_number FROM both_lists
+)
+SELECT row_number() OVER (ORDER BY id_number NULLS FIRST, id NULLS FIRST, student_name NULLS FIRST, phone NULLS FIRST,
+                          email NULLS FIRST) AS position, id_number, id, student_name, phone, email
+FROM numbered
+"""

@@ -284,11 +284,17 @@ def cluster_flowers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_flowers_pca(spark: SparkSession, folder: str, ks=range(1, 8), max_iter: int = 5) -> DataFrame:
-    """k-means cost for k = 1..7 on complete rows centred and projected onto the top 3 components."""
+    """k-means cost for k = 1..7 on complete rows centred and projected onto the top 3 components.
+
+    The singular values with their shares are stored as ``flower_spectrum``, the projected rows, with
+    ``sample_id``, as ``projected_flowers``.
+    """
+    flower_singular_values(spark, folder).write.mode("overwrite").parquet(output_path(spark, "flower_spectrum", folder))
     complete = _complete(spark, folder)
     pc = principal_components(complete, MEASUREMENTS)
     names = ["pc1", "pc2", "pc3"]
     projected = right_sized(complete.select("sample_id", *[e.alias(n) for e, n in zip(pc.projection(3), names)]))
+    projected.write.mode("overwrite").parquet(output_path(spark, "projected_flowers", folder))
     costs = clustering.elbow(projected, names, ks, max_iter, SEED)
     projected.unpersist()
     return spark.createDataFrame(costs, "k int, cost double")

@@ -14,9 +14,12 @@ from flintwork.functions import text
 from flintwork.functions.random import keyed_uniform
 from flintwork.functions.timestamps import utc_day
 from flintwork.operators import evaluation as ev
+from flintwork.operators import lemma_rules
 from flintwork.operators import text_features as tfeat
-from flintwork.operators.ordering import running_max_before, top_k_per_group
-from flintwork.session import read_table
+from flintwork.operators.lookup import broadcast_if_small
+from flintwork.operators.ordering import running_max_before, top_k_per_group, with_positions
+from flintwork.operators.spectrum import leading_spectrum
+from flintwork.session import checkpoint, output_path, read_table
 from flintwork.sources.messages import ParsedMessages, parse_labelled_messages
 
 SPLIT_SEED = 20240601
@@ -155,8 +158,13 @@ def split_counts(split: DataFrame) -> DataFrame:
 
 
 def message_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Train or test for every valid message, about 80/20 within each label."""
-    return stratified_split(valid_messages(spark, folder)).select("msg_id", "is_spam", "split")
+    """Train or test for every valid message, about 80/20 within each label.
+
+    The number of messages per label and split is stored as ``message_split_counts``.
+    """
+    split = stratified_split(valid_messages(spark, folder)).select("msg_id", "is_spam", "split")
+    split_counts(split).write.mode("overwrite").parquet(output_path(spark, "message_split_counts", folder))
+    return split
 
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,6 +252,67 @@ def spam_term_association(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("lemma", "spam_messages", "ham_messages", chi_square.alias("chi_square"))
 
 
+def message_rule_auc_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC area of the keyword rule with its 95% bootstrap interval."""
+    scored = keyword_scores(valid_messages(spark, folder))
+    return ev.auc_interval(scored, "is_spam", "score").withColumnRenamed("rows", "messages")
+
+
+def term_spectrum(valid: DataFrame, path: str, directions: int = 100) -> DataFrame:
+    """Singular values of the centred message-by-term weights, and the share of the variance up to each.
+
+    Stores every message's coordinates on these directions, with ``msg_id``, under ``path``.
+    """
+    spark = valid.sparkSession
+    numbered = checkpoint(with_positions(valid.select("msg_id"), [F.col("msg_id")]).select("msg_id", (F.col("pos") - 1).alias("i")))
+    rows = numbered.count()
+    weights = tfeat.tf_idf(tfeat.term_frequencies(whitespace_token_rows(valid)), rows)
+    terms = checkpoint(tfeat.term_dictionary(weights))
+    cells = checkpoint(weights.join(terms, "term").join(numbered, "msg_id").select("i", F.col("term_index").alias("j"), F.col("weight").alias("v")))
+    found = leading_spectrum(cells, rows, terms.count(), directions)
+    empty = F.array(*map(F.lit, found.of_empty_rows)).cast("array<double>")
+    (numbered.join(found.coordinates, "i", "left").select("msg_id", F.coalesce("coordinates", empty).alias("coordinates"))
+     .write.mode("overwrite").parquet(path))
+    shares = (found.singular_values**2).cumsum() / (found.total or 1.0)
+    table = [(rank, float(value), float(share)) for rank, (value, share) in enumerate(zip(found.singular_values, shares), 1)]
+    return spark.createDataFrame(table, "rank int, singular_value double, explained_variance double")
+
+
+def message_term_spectrum(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 strongest directions of the whole message-by-term matrix."""
+    return term_spectrum(valid_messages(spark, folder), output_path(spark, "message_coordinates", folder))
+
+
+LEMMA_FOLDS = 5
+
+
+def learn_lemmas(forms: DataFrame, words: DataFrame, path: str) -> DataFrame:
+    """Base forms predicted for each pair of ``forms`` by rules learned without its lemma.
+
+    Rules learned from all pairs are then applied to the ``word`` values that the lexicon lacks. Those base
+    forms are stored under ``path``, beside the share of right predictions.
+    """
+    spark = forms.sparkSession
+    fold = F.pmod(F.xxhash64("lemma"), F.lit(LEMMA_FOLDS)).cast("int")
+    pairs = forms.select("form", "lemma", fold.alias("fold"))
+    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(LEMMA_FOLDS - 1)), F.col("fold")))
+    rules = lemma_rules.learn_rules(pairs.select("form", "lemma", others.alias("fold")), ["fold"])
+    predicted = lemma_rules.base_forms(pairs.select("fold", F.col("form").alias("word")), rules, ["fold"])
+    tested = checkpoint(pairs.join(predicted.withColumnRenamed("word", "form"), ["fold", "form"]).select("form", "lemma", "fold", "predicted"))
+    (tested.agg(F.count(F.lit(1)).alias("forms"), F.avg((F.col("predicted") == F.col("lemma")).cast("double")).alias("right_share"))
+     .write.mode("overwrite").parquet(f"{path}/held_out"))
+    known = forms.select(F.col("form").alias("word")).union(forms.select("lemma")).distinct()
+    unknown = words.select("word").distinct().join(broadcast_if_small(known), "word", "left_anti")
+    lemma_rules.base_forms(unknown, lemma_rules.learn_rules(forms)).write.mode("overwrite").parquet(f"{path}/words")
+    return tested
+
+
+def learn_lemma_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out base forms of the word-form lexicon; rules from all of it find those of unknown message words."""
+    words = word_token_rows(valid_messages(spark, folder)).select(F.lower("token").alias("word"))
+    return learn_lemmas(read_table(spark, folder, "word_forms"), words, output_path(spark, "lemma_rules", folder))
+
+
 # Reference SQL (DuckDB dialect) over the input tables, stating each result exactly.
 
 _PARSED = r"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -10,15 +12,20 @@ from pyspark.sql import functions as F
 
 from flintwork.functions.random import keyed_uniform
 from flintwork.operators.evaluation import regression_errors
-from flintwork.session import read_table
+from flintwork.session import output_path, read_table
 from flintwork.sources.student_records import INTEGER_FIELDS, STUDENT_FIELDS, parse_student_lines
 
 SPLIT_SEED = 20240611
+logger = logging.getLogger(__name__)
 
 
 def load_student_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed 33-field records of the lines that parse."""
-    return parse_student_lines(read_table(spark, folder, "student_lines")).good
+    """Typed 33-field records of the lines that parse; the others are stored as ``rejected_students`` and counted in the log."""
+    records = parse_student_lines(read_table(spark, folder, "student_lines"))
+    path = output_path(spark, "rejected_students", folder)
+    records.rejected.write.mode("overwrite").parquet(path)
+    logger.info("%d student lines rejected, kept in %s", spark.read.parquet(path).count(), path)
+    return records.good
 
 
 def student_grade_by_school(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +34,7 @@ def student_grade_by_school(spark: SparkSession, folder: str) -> DataFrame:
     The aggregates combine on the map side, so a school with 40% of the rows
     does not gather its rows in one task.
     """
-    good = load_student_records(spark, folder)
+    good = parse_student_lines(read_table(spark, folder, "student_lines")).good
     return good.groupBy("school").agg(
         F.count(F.lit(1)).alias("students"), F.avg("g1").alias("avg_g1"), F.avg("g2").alias("avg_g2"),
         F.avg("g3").alias("avg_g3"), F.avg((F.col("g3") >= 10).cast("double")).alias("pass_share"),
@@ -45,7 +52,7 @@ def predict_student_grades(spark: SparkSession, folder: str, test_share: float =
     held_out = keyed_uniform("line_no", SPLIT_SEED, "grade split") < test_share
     # Category names may not be empty, so each value gets a mark in front.
     marked = {name: F.concat(F.lit("="), F.col(name)) for name in texts}
-    rows = load_student_records(spark, folder).withColumns({"held_out": held_out, **marked}).cache()
+    rows = parse_student_lines(read_table(spark, folder, "student_lines")).good.withColumns({"held_out": held_out, **marked}).cache()
     train = rows.filter("not held_out")
     coded, used = [f"{name}_code" for name in texts], [f"{name}_used" for name in texts]
     model = Pipeline(stages=[
