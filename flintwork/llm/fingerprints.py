@@ -31,7 +31,7 @@ def sketch(text: Column, words: int = SHINGLE_WORDS, kept_of: int = KEPT_OF) ->
     every text has a fingerprint. Null text counts as empty.
     """
     limit = -(1 << 63) + (1 << 64) // kept_of
-    tokens = F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), r"\s+")
+    tokens = F.split(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"^\s+|\s+\z", ""), r"\s+")
     hashes = _with(tokens, lambda t: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(t) - (words - 1), F.lit(1))),
         lambda i: F.xxhash64(F.slice(t, i, F.lit(words)))))

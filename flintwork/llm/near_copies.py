@@ -1,27 +1,29 @@
 """Similarity join of texts by the Jaccard similarity of their word n-grams.
 
 MinHash signatures are cut into bands; texts that agree in a band meet in a bucket, and those
-that meet are compared on their full n-gram sets. Equal texts count as one text with copies.
+that meet are compared on their full n-gram sets. Texts with equal sets count as one text with copies.
 
 A bucket can hold a large share of all texts, so it is dealt in blocks: each pair of blocks is a
 group of bounded size, compared as a matrix. A group reports the number of links of each text and
-the links that hold its linked texts together, never all pairs. Each pair is compared once, in the
-first band where it meets.
+the links that hold its linked texts together, never all pairs. Buckets with the same members are one
+bucket, and each pair is compared once, in the lowest bucket where it meets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from hashlib import md5
 from itertools import groupby
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flintwork.llm.storage import map_rows, numbered, one_of_each, stored
 from flintwork.llm.words import WordMemory, per_worker
+from flintwork.operators.components import connected_components
 from flintwork.session import read_table
 
 NGRAM_WORDS = 5
@@ -33,7 +35,7 @@ MOST_HASHES = 128
 BLOCK_TEXTS = 512
 BLOCK_CHARACTERS = 8_000_000
 # Texts that may be broadcast by their 16-byte key.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
 def band_shape(similarity: float, recall: float, most_hashes: int = MOST_HASHES) -> tuple[int, int]:
@@ -114,29 +116,6 @@ def group_roots(links: np.ndarray) -> np.ndarray:
         roots = least
 
 
-def connected(edges: DataFrame) -> DataFrame:
-    """The lowest member (``root``) of each ``node``'s connected component, for the nodes of ``edges``.
-
-    ``edges`` has ``node`` and ``peer``. Every pass links the neighbours of each node to the lowest of
-    them, first the higher and then the lower ones, until each component is a star around its root.
-    """
-    edges = stored(edges.filter("node != peer").select(F.greatest("node", "peer").alias("node"),
-                                                       F.least("node", "peer").alias("peer")).distinct(), "edges")
-    state = None
-    while True:
-        both = edges.union(edges.select("peer", "node"))
-        least = both.groupBy("node").agg(F.least(F.min("peer"), F.col("node")).alias("least"))
-        large = (both.filter("peer > node").join(least, "node").select(F.col("peer").alias("node"),
-                                                                       F.col("least").alias("peer")).distinct())
-        least = large.groupBy("node").agg(F.min("peer").alias("least"))
-        small = large.join(least, "node")
-        edges = stored(small.select("node", F.col("least").alias("peer"))
-                       .union(small.filter("peer != least").select("peer", "least")).distinct(), "edges")
-        last, state = state, edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "peer").cast("decimal(38,0)"))).first()
-        if state == last:
-            return edges.select("node", F.col("peer").alias("root"))
-
-
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = NGRAM_WORDS,
                 recall: float = RECALL) -> DataFrame:
     """For every row, its class of linked texts and the number of its links.
@@ -149,60 +128,65 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, words: int = NG
     """
     bands, rows = band_shape(similarity, recall)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    node = F.unhex(F.md5(F.col("text").cast("binary")))
+    key = F.unhex(F.md5(F.col("text").cast("binary"))).alias("key")
 
     def sign(found: Iterator[tuple]) -> Iterator[tuple]:
         hasher = per_worker(f"n-grams {words}", lambda: NgramHasher(words))
-        for doc_id, key, text in found:
-            yield doc_id, key, len(text), band_hashes(hasher(text), bands, rows).view(np.int64).tolist()
-
-    signed = stored(map_rows(texts.select("doc_id", node.alias("node"), "text"), sign,
-                             "doc_id long, node binary, n_chars long, bands array<long>"), "signatures")
-    nodes = stored(signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
-                                              F.min("n_chars").alias("n_chars"), F.min("bands").alias("bands")), "nodes")
-    met = nodes.select("node", "n_chars", F.explode("bands").alias("bucket"))
-    # Buckets with the same members hold the same pairs: the first band's is enough.
-    buckets = stored(met.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("texts"), F.sum("n_chars").alias("chars"),
-        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
-        .filter("texts > 1").select("bucket", F.greatest(
-            F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("chars") / BLOCK_CHARACTERS)).cast("int").alias("blocks")),
-        "buckets")
+        for doc_id, text_key, text in found:
+            grams = np.unique(hasher(text))
+            yield (doc_id, text_key, md5(grams.tobytes()).digest(), len(text),
+                   band_hashes(grams, bands, rows).view(np.int64).tolist())
+
+    signed = stored(map_rows(texts.select("doc_id", key, "text"), sign,
+                             "doc_id long, key binary, node binary, n_chars long, bands array<long>"), "signatures")
+    # One text stands for all with its n-gram set.
+    nodes = stored(signed.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "n_chars")).alias("text"),
+        F.min("bands").alias("bands")).select("node", "doc_id", "copies", "text.key", "text.n_chars", "bands"), "nodes")
+    return _classes(signed, nodes, _links(texts.select(key, "text"), nodes, _meetings(nodes), similarity, words))
+
+
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """Which ``node`` meets others in which ``bucket``, dealt in how many ``blocks``; of equal buckets only the lowest."""
+    met = nodes.select("node", "n_chars", F.explode("bands").alias("band"))
+    found = met.groupBy("band").agg(
+        F.count(F.lit(1)).alias("texts"), F.sum("n_chars").alias("chars"), F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("members_again")).filter("texts > 1")
+    same = Window.partitionBy("texts", "members", "members_again")
+    buckets = stored(found.select("band", F.min("band").over(same).alias("bucket"), F.greatest(
+        F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("chars") / BLOCK_CHARACTERS)).cast("int").alias("blocks")), "buckets")
     small = buckets.count() <= BROADCAST_ROWS
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = stored(met.join(F.broadcast(buckets) if small else buckets, "bucket")
-                   .select("bucket", "node", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-                   .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                           "own", "node"), "dealt")
-    return _classes(signed, nodes, _links(texts, node, nodes, dealt, similarity, words))
+    return stored(met.join(F.broadcast(buckets) if small else buckets, "band").select("node", "bucket", "blocks").distinct(), "meetings")
 
 
-def _links(texts: DataFrame, node, nodes: DataFrame, dealt: DataFrame, similarity: float, words: int) -> DataFrame:
+def _links(texts: DataFrame, nodes: DataFrame, meetings: DataFrame, similarity: float, words: int) -> DataFrame:
     """Compare the texts of each pair of blocks: ``node``, its number of links there, and a ``peer`` it belongs with."""
-    wanted = stored(dealt.select("node").distinct(), "wanted")
-    keys = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    found = (texts.select(node.alias("node"), "text").join(keys, "node", "left_semi").groupBy("node")
-             .agg(F.min("text").alias("text")).join(nodes.select("node", "copies", "bands"), "node"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (meetings.select("bucket", "node", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node"))
+    met = stored(meetings.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+                 .join(nodes.select("node", "key", "copies"), "node"), "met")
+    wanted = met.select("key")
+    found = (texts.join(F.broadcast(wanted) if met.count() <= BROADCAST_ROWS else wanted, "key", "left_semi").groupBy("key")
+             .agg(F.min("text").alias("text")).join(met, "key").select("node", "copies", "buckets", "text"))
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
         hasher = per_worker(f"n-grams {words}", lambda: NgramHasher(words))
         for (bucket, low, high), group in groupby(rows, key=lambda row: row[:3]):
-            keys, own, copies, signatures, sets = [], [], [], [], []
-            for *_, block, key, count, bands, text in group:
+            keys, own, copies, sets, earlier = [], [], [], [], {}
+            for *_, block, key, count, buckets, text in group:
+                for other in buckets:
+                    if other < bucket:
+                        earlier.setdefault(other, []).append(len(keys))
                 keys.append(key)
                 own.append(block)
                 copies.append(count)
-                signatures.append(bands)
                 sets.append(np.unique(hasher(text)))
-            signatures, own = np.array(signatures), np.array(own)
             first = np.ones((len(keys), len(keys)), bool)
-            for band in signatures.T:
-                if bucket in band:
-                    at = band == bucket
-                    first &= at[:, None] & at
-                    break
-                first &= band[:, None] != band
+            for members in earlier.values():
+                first[np.ix_(members, members)] = False
             if low != high:
+                own = np.array(own)
                 first &= own[:, None] != own
             np.fill_diagonal(first, False)
             if first.any():
@@ -211,7 +195,7 @@ def _links(texts: DataFrame, node, nodes: DataFrame, dealt: DataFrame, similarit
                 for i in np.flatnonzero(counts):
                     yield keys[i], keys[roots[i]], int(counts[i])
 
-    groups = (dealt.join(found, "node").select("bucket", "low", "high", "own", "node", "copies", "bands", "text")
+    groups = (dealt.join(found, "node").select("bucket", "low", "high", "own", "node", "copies", "buckets", "text")
               .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high"))
     return stored(map_rows(groups, compare, "node binary, peer binary, links long"), "links")
 
@@ -220,7 +204,7 @@ def _classes(signed: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
     """Class and number of links of every row, from the links between different texts."""
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     placed = stored(nodes.select("node", "doc_id", "copies").join(counts, "node", "left")
-                    .join(connected(links), "node", "left")
+                    .join(connected_components(links), "node", "left")
                     .select("node", F.coalesce("root", "node").alias("root"), "doc_id",
                             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "placed")
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"))

@@ -73,8 +73,10 @@ def pack(pieces: DataFrame, key: list[str], capacity: int = SEQUENCE_TOKENS) ->
     """Add ``sequence_id`` and ``offset`` to ``pieces``, which have a ``length`` of 1 to ``capacity``.
 
     ``key`` orders pieces of one length; repeated keys are placed as separate pieces. Offsets
-    within a sequence are gapless from 0. ``pieces`` should be cheap to read: it is read twice.
+    within a sequence are gapless from 0. ``pieces`` should be cheap to read: it is read twice. Columns of
+    ``pieces`` that have the names of the new ones are replaced; all others stay.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     counts = {row.length: row["count"] for row in pieces.groupBy("length").count().collect()}  # <= capacity rows
     if any(length is None or not 0 < length <= capacity for length in counts):
         raise ValueError(f"lengths must be from 1 to {capacity}")
@@ -89,9 +91,9 @@ def pack(pieces: DataFrame, key: list[str], capacity: int = SEQUENCE_TOKENS) ->
             sequence, slot = divmod(rank - first_rank, each)
             yield *row[:-1], first + sequence, held + slot * length
 
-    ranked = with_positions(pieces, [F.desc("length"), *key], "rank")
+    ranked = with_positions(pieces, [F.desc("length"), *key], "__rank")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return map_rows(ranked.select(*pieces.columns, "rank"), place, f"{fields}, sequence_id long, offset long")
+    return map_rows(ranked.select(*pieces.columns, "__rank"), place, f"{fields}, sequence_id long, offset long")
 
 
 def token_pieces(docs: DataFrame, vocabulary: bytes, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

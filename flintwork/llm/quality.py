@@ -14,11 +14,11 @@ from itertools import chain
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flintwork.llm.storage import map_rows
-from flintwork.llm.words import WordMemory
+from flintwork.llm.storage import map_rows, stored
+from flintwork.llm.words import WordMemory, per_worker
 from flintwork.session import read_table
 
 BUCKETS = 1 << 17
@@ -30,6 +30,8 @@ LONGEST_REMEMBERED = 64
 # Learning takes at most so many labelled documents, whichever the corpus' size.
 SAMPLE_ROWS = 6_000
 LEAST_STEPS = 6_000
+# What their features may take on the driver.
+SAMPLE_BYTES = 200_000_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -39,14 +41,18 @@ def words_of(text: str | None) -> list[str]:
 
 
 def word_features(word: str) -> list[int] | np.ndarray:
-    """Buckets of a word and of all its character groups, its borders marked."""
-    marked = f"<{word}>".encode()
+    """Buckets of a word and of all its groups of characters, its borders marked."""
+    marked = f"<{word}>"
+    if word.isascii():
+        # One byte is one character, which spares encoding each group.
+        marked = marked.encode()
+        groups = (crc32(marked[i:i + n]) for n in CHARACTERS for i in range(len(marked) - n + 1))
+    else:
+        groups = (crc32(marked[i:i + n].encode()) for n in CHARACTERS for i in range(len(marked) - n + 1))
     if len(word) > LONGEST_REMEMBERED:
         # An array takes a tenth of a list's memory; for short words a list is faster.
-        groups = (crc32(marked[i:i + n]) for n in CHARACTERS for i in range(len(marked) - n + 1))
         return np.fromiter(chain([crc32(word.encode())], groups), "<u4") % BUCKETS
-    return [crc32(word.encode()) % BUCKETS,
-            *(crc32(marked[i:i + n]) % BUCKETS for n in CHARACTERS for i in range(len(marked) - n + 1))]
+    return [crc32(word.encode()) % BUCKETS, *(group % BUCKETS for group in groups)]
 
 
 @dataclass
@@ -113,12 +119,13 @@ def fit(bags: list[bytes], labels: list[int], size: int = 8, epochs: int = 3, ra
     return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
-def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
+def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, most_bytes: int = SAMPLE_BYTES) -> QualityModel:
     """Fit on at most ``rows`` documents that have a ``quality`` label, drawn by a hash of ``doc_id``.
 
     Unlabelled rows, null texts included, teach nothing. A repeated ``doc_id`` teaches each of its
-    labels with one text, the highest. Tasks turn the texts into bags of buckets, so the driver receives
-    at most ``rows`` bags, none above 1 MB however long its text. With no labelled row the model is neutral.
+    labels with one text, the highest. Tasks turn the texts into bags of buckets, and the driver receives
+    the first bags in the order of a checksum that take ``most_bytes`` together. With no labelled row, or
+    with empty tables, the model is neutral.
     """
     drawn = (labels.select("doc_id", F.col("quality").cast("int")).filter("quality in (0, 1) and doc_id is not null")
              .distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
@@ -126,20 +133,26 @@ def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Qualit
              .filter("text is not null").groupBy("doc_id", "quality").agg(F.max("text").alias("text")))
 
     def bags(rows: Iterator[tuple]) -> Iterator[tuple]:
-        features = packed_features()
+        features = per_worker("bags", packed_features)
         for doc_id, quality, text in rows:
             yield doc_id, quality, bag_of(text, features)
 
-    found = map_rows(texts, bags, "doc_id long, quality int, bag binary").collect()
-    found.sort(key=lambda row: (crc32(str(row.doc_id).encode()), row.doc_id, row.quality))
-    return fit([row.bag for row in found], [row.quality for row in found])
+    found = stored(map_rows(texts, bags, "doc_id long, quality int, bag binary"), "bags")
+    order = F.struct(F.crc32(F.col("doc_id").cast("string").cast("binary")), "doc_id", "quality")
+    # The sizes of at most ``rows`` bags are added up in one task.
+    so_far = F.sum(F.length("bag")).over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    kept = found.select("doc_id", "quality", so_far.alias("bytes")).filter(F.col("bytes") <= most_bytes)
+    taken = found.join(F.broadcast(kept.select("doc_id", "quality")), ["doc_id", "quality"]).collect()
+    taken.sort(key=lambda row: (crc32(str(row.doc_id).encode()), row.doc_id, row.quality))
+    return fit([row.bag for row in taken], [row.quality for row in taken])
 
 
 def score_texts(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher for label 1) of every row's whole ``text``; null counts as empty."""
+    key = f"quality {crc32(model.odds.tobytes())} {model.bias}"
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
-        of = model.scorer()
+        of = per_worker(key, model.scorer)
         for doc_id, text in rows:
             yield doc_id, of(text)
 

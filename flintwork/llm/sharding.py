@@ -47,27 +47,35 @@ def shard_of(key: Column, shards: int) -> Column:
 
 
 def write_shards(df: DataFrame, key: str, shards: int, path: str) -> None:
-    """Write the rows of ``df`` to one folder per shard under ``path``, which must be new."""
+    """Write the rows of ``df`` to one folder per shard under ``path``, which must be new.
+
+    Rows without a key share one shard, and so do repeated keys. A column named ``shard`` is replaced.
+    """
     df.withColumn("shard", shard_of(F.col(key), shards)).write.partitionBy("shard").parquet(path)
 
 
 def with_slots(sharded: DataFrame, order: list[str]) -> DataFrame:
     """Add ``slot``: the place of each row within its ``shard``, gapless from 0, by ``order``.
 
-    A shard is numbered by many tasks: rows are range-sorted over all shards first.
+    A shard is numbered by many tasks: rows are range-sorted over all shards first. Rows that are equal
+    under ``order`` take their slots in any order. A column named ``slot`` is replaced; all others stay.
     """
+    sharded = sharded.drop("slot")
     sizes = dict(sharded.groupBy("shard").count().collect())  # one row per shard
     starts, before = [], 0
     for shard in sorted(sizes):
         starts.append((shard, before))
         before += sizes[shard]
-    start = F.broadcast(sharded.sparkSession.createDataFrame(starts, "shard int, first long"))
-    return (with_positions(sharded, ["shard", *order], "pos").join(start, "shard")
-            .withColumn("slot", F.col("pos") - 1 - F.col("first")).drop("pos", "first"))
+    start = F.broadcast(sharded.sparkSession.createDataFrame(starts, "shard int, __first long"))
+    return (with_positions(sharded, ["shard", *order], "__pos").join(start, "shard")
+            .withColumn("slot", F.col("__pos") - 1 - F.col("__first")).drop("__pos", "__first"))
 
 
 def documents_in_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
-    """Shard and slot of every document by its ``doc_id``, and its shard once one more is appended."""
+    """Shard and slot of every document by its ``doc_id``, and its shard once one more is appended.
+
+    Null text has the size of an empty one. Documents without an id share a shard; repeated rows each have a slot.
+    """
     docs = read_table(spark, folder, "documents")
     text = F.coalesce("text", F.lit(""))
     rows = stored(docs.select(

@@ -1,13 +1,18 @@
 """Exact and near copies, fingerprints and shards against brute force on small made-up texts."""
 
 import hashlib
+import os
 import random
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flintwork.llm import exact_dedup, fingerprints, near_copies, sharding
+from flintwork.llm.storage import new_folder
+from flintwork.operators.components import connected_components
+from flintwork.session import read_table
 from tests.llm.odd_rows import SENTENCE, TEXTS, documents
 
 
@@ -94,7 +99,7 @@ def test_bands_reach_the_recall():
 
 def test_components_of_long_chains(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20] + [(50, 50)], "node long, peer long")
-    roots = {row.node: row.root for row in near_copies.connected(edges).collect()}
+    roots = {row.node: row.root for row in connected_components(edges).collect()}
     assert roots == {i: 0 if i <= 20 else 21 for i in range(41) if i not in (0, 21)}
 
 
@@ -149,9 +154,33 @@ def test_slots_are_gapless(spark):
     for shard in range(3):
         slots = sorted(row.slot for row in rows if row.shard == shard)
         assert slots == list(range(len(slots)))
+    clashing = docs.selectExpr("*", "1 as pos", "2 as first", "3 as slot")
+    assert {(row.pos, row.first) for row in sharding.with_slots(clashing, ["doc_id"]).collect()} == {(1, 2)}
     empty = documents(spark, []).withColumn("shard", sharding.shard_of(F.col("doc_id"), 3))
     assert sharding.with_slots(empty, ["doc_id"]).count() == 0
 
 
 def test_sentence_is_long_enough():
     assert len(SENTENCE.split()) > near_copies.NGRAM_WORDS
+
+
+def test_shards_written_and_dealt_as_one_by_one(spark, data_root):
+    """Every document's row, from the definition of the jumps."""
+    def jump(key, shards):
+        shard, following = 0, 0
+        while following < shards:
+            shard = following
+            key = (key * 2862933555777941757 + 1) % (1 << 64)
+            following = int((shard + 1) * (2.0**31 / ((key >> 33) + 1)))
+        return shard
+
+    folder = os.path.join(data_root, "odd")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.xxhash64("doc_id").alias("key")).collect()
+    expected = {doc.doc_id: (len((doc.text or "").encode()) + 1, zlib.crc32((doc.text or "").encode()), jump(doc.key % (1 << 64), 8),
+                             jump(doc.key % (1 << 64), 9)) for doc in docs}
+    rows = sharding.documents_in_shards(spark, folder).collect()
+    assert {row.doc_id: (row.size, row.text_crc32, row.shard, row.grown_shard) for row in rows} == expected
+    path = new_folder(spark, "test")
+    sharding.write_shards(documents(spark), "doc_id", 3, path)
+    assert spark.read.parquet(path).groupBy("doc_id").agg(F.count_distinct("shard").alias("n")).filter("n > 1").isEmpty()
+    assert spark.read.parquet(path).count() == len(TEXTS)

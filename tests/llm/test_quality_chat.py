@@ -29,7 +29,7 @@ def test_quality_of_odd_rows_without_labels(spark):
 def test_texts_without_spaces_are_read_to_their_end():
     # Made-up text: one sentence without spaces, longer than any word that is remembered.
     start, end = "天地玄黄宇宙洪荒" * 50, "日月盈昃"
-    inside = {crc32(end.encode()[i:i + 3]) % quality.BUCKETS for i in range(len(end.encode()) - 2)}
+    inside = {crc32(end[i:i + 3].encode()) % quality.BUCKETS for i in range(len(end) - 2)}
     memory = quality.packed_features()
     assert inside <= set(np.frombuffer(memory[start + end], "<u4").tolist()) and not memory
     odds = np.zeros(quality.BUCKETS, np.float32)
@@ -38,6 +38,22 @@ def test_texts_without_spaces_are_read_to_their_end():
     assert score(start + end) > 0.99 and score(start) == 0.5
 
 
+def test_groups_are_cut_between_characters():
+    for word in ("слово", "中文字", "naïve", "plain"):
+        groups = [word, *(f"<{word}>"[i:i + n] for n in (3, 4) for i in range(len(word) + 3 - n))]
+        assert list(quality.word_features(word)) == [crc32(group.encode()) % quality.BUCKETS for group in groups]
+
+
+def test_collected_features_are_limited_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda bags, labels: bags)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, quality int")
+    docs = documents(spark, [(i, f"word{i} and more") for i in range(9)])
+    whole = quality.learn(docs, labels)
+    half = quality.learn(docs, labels, most_bytes=sum(map(len, whole)) // 2)
+    assert len(whole) == 9 and 3 <= len(half) <= 4 and whole[:len(half)] == half
+    assert quality.learn(docs.limit(0), labels.limit(0)) == []
+
+
 def test_repeated_ids_teach_one_text_per_label(spark, monkeypatch):
     learned = []
     monkeypatch.setattr(quality, "fit", lambda bags, labels: learned.extend(zip(bags, labels, strict=True)))

@@ -122,6 +122,12 @@ def test_runs_are_placed_as_single_pieces_would_be():
         assert len(used) == one_by_one(counts, 50)
 
 
+def test_columns_with_the_names_of_new_ones(spark):
+    pieces = spark.createDataFrame([(i, 3, 7, 8, 9) for i in range(4)], "doc_id long, length long, rank int, sequence_id int, offset int")
+    rows = packing.pack(pieces, ["doc_id"], 6).collect()
+    assert {row.rank for row in rows} == {7} and check_places(rows, 6) == 2
+
+
 def test_lengths_beyond_a_sequence_are_refused(spark):
     with pytest.raises(ValueError):
         packing.pack(spark.createDataFrame([(1, 9)], "doc_id long, length long"), ["doc_id"], 8)
