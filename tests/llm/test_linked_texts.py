@@ -171,9 +171,10 @@ def check_whitened(frame, ids, x, components=8):
     scores = centred @ vectors[:, :components] / np.sqrt(values[:components])
     got = np.array([[found[i, c + 1].whitened for c in range(components)] for i in ids])
     assert np.abs(got * np.sign((got * scores).sum(0)) - scores).max() < 1e-7
-    for i, row in zip(ids, x.astype(object), strict=True):
+    deviations = ((n * x - x.sum(0))**2).sum(1).tolist()
+    for i, deviation in zip(ids, deviations, strict=True):
         one = found[i, 1]
-        assert one.deviation == sum((n * v - s)**2 for v, s in zip(row, x.astype(object).sum(0), strict=True)) and one.n == n
+        assert one.deviation == deviation and one.n == n
         assert abs(one.explained - values[0] / values.sum()) < 1e-9 and one.identity_error < 1e-9
 
 
