@@ -7,19 +7,16 @@ of two neighbouring ones in each list tell which tokens a group holds.
 
 from __future__ import annotations
 
-import re
 import zlib
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, chain
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintwork.llm.storage import map_rows, stored, vocabulary_file
-from flintwork.llm.words import WordMemory, byte_letters, per_worker
+from flintwork.llm.words import byte_letters, library_encoder, per_worker
 from flintwork.session import read_table
 
 # The most frequent linked pairs, sent to every task; the others are joined by a shuffle.
@@ -30,34 +27,50 @@ SECOND_BITS = 32
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<int>"
 
 
-def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Ranks in ``a`` and in ``b`` of the values that both ascending lists hold.
+def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks in ``a`` and in ``b`` of the values that both strictly ascending lists hold.
 
-    Each value of the shorter list is searched in the longer one from the last place on: in steps that
-    double, then by halving the last step.
+    All values of the shorter list gallop through the longer one at once. Each starts where its rank lets
+    it expect its match, steps away in steps that double until the value is passed, and halves the last step.
     """
     if len(a) > len(b):
-        return [(i, j) for j, i in common_ends(b, a)]
-    found, at = [], 0
-    for rank, end in enumerate(a):
-        step = 1
-        while at + step < len(b) and b[at + step] < end:
-            step *= 2
-        at = bisect_left(b, end, at + step // 2, min(at + step + 1, len(b)))
-        if at == len(b):
-            break
-        if b[at] == end:
-            found.append((rank, at))
-    return found
+        second, first = common_ends(b, a)
+        return first, second
+    if not len(a):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    start = np.arange(len(a)) * len(b) // len(a)
+    forward = b[start] < a
+    # ``low`` is before the first value that isn't smaller, ``high`` at or after it.
+    low, high, step = np.where(forward, start, -1), np.where(forward, len(b), start), 1
+    open_ = np.arange(len(a))
+    while len(open_):
+        probe = start[open_] + np.where(forward[open_], step, -step)
+        inside = (probe >= 0) & (probe < len(b))
+        open_, probe = open_[inside], probe[inside]
+        smaller = b[probe] < a[open_]
+        low[open_[smaller]] = probe[smaller]
+        high[open_[~smaller]] = probe[~smaller]
+        open_ = open_[smaller == forward[open_]]
+        step *= 2
+    while len(open_ := np.flatnonzero(high - low > 1)):
+        middle = (low[open_] + high[open_]) // 2
+        smaller = b[middle] < a[open_]
+        low[open_[smaller]] = middle[smaller]
+        high[open_[~smaller]] = middle[~smaller]
+    found = np.flatnonzero(b[np.minimum(high, len(b) - 1)] == a)
+    return found, high[found]
 
 
 class Aligned(NamedTuple):
-    """A stretch of text: its groups as text, its numbers of tokens, and the ids that end together."""
+    """A text's groups as text, its numbers of tokens, and the ids that end together, as pairs in one number."""
 
     groups: str
     n_a: int
     n_b: int
-    pairs: tuple[int, ...]
+    pairs: np.ndarray
+
+
+NOT_ALIGNED = Aligned("", 0, 0, np.zeros(0, np.int64))
 
 
 class Aligner:
@@ -67,47 +80,44 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.first, self.second = Tokenizer.from_str(vocabulary.decode()), SentencePieceProcessor(model_proto=model)
-        self.first.encode_special_tokens = True
+        first, self.second = Tokenizer.from_str(vocabulary.decode()), SentencePieceProcessor(model_proto=model)
+        self.encode_first = library_encoder(vocabulary)
         letters = {letter: byte for byte, letter in byte_letters().items()}
-        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
+        names = [first.id_to_token(i) for i in range(first.get_vocab_size())]
+        self.bytes_a = [bytes(map(letters.get, name)) if set(name) <= letters.keys() else b"" for name in names]
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else
                         b"" if self.second.is_control(i) or self.second.is_unknown(i) else piece.replace("▁", " ").encode()
-                        for i, piece in enumerate(pieces)]
-        self.bytes_a = [bytes(map(letters.get, self.first.id_to_token(i))) if set(self.first.id_to_token(i)) <= set(letters)
-                        else b"" for i in range(self.first.get_vocab_size())]
-        self.space = self.second.piece_to_id("▁")
-        # No token of either vocabulary goes on from another character to a space.
-        self.parted = not any(re.search("[^▁]▁", piece) for piece in pieces)
-        self.memory = WordMemory(self.align_stretch)
-
-    def stretches(self, text: str) -> list[str]:
-        """The text cut before each space that follows another character; the space is left out."""
-        spaced = " " + text
-        if not self.parted:
-            return [text]
-        if not re.search(r"\s ", spaced):
-            return text.split(" ")
-        return [stretch[1:] for stretch in re.split(r"(?<=\S)(?= )", spaced)]
-
-    def align_stretch(self, stretch: str) -> Aligned | None:
-        """Groups of a space and ``stretch``; none if the tokens of either vocabulary do not give back its bytes."""
-        a = self.first.encode(" " + stretch, add_special_tokens=False).ids
-        b = self.second.encode(stretch) if stretch else [self.space]
-        parts_a, parts_b, text = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b], b" " + stretch.encode()
-        if b"".join(parts_a) != text or b"".join(parts_b) != text:
-            return None
-        ends = common_ends(list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b))))
-        groups, i, j = [], 0, 0
-        for last_a, last_b in ends:
-            groups.append(",".join(map(str, a[i:last_a + 1])) + "|" + ",".join(map(str, b[j:last_b + 1])))
-            i, j = last_a + 1, last_b + 1
-        return Aligned(";".join(groups), len(a), len(b), tuple(a[i] << SECOND_BITS | b[j] for i, j in ends))
-
-    def __call__(self, text: str | None) -> list[Aligned]:
-        """The aligned stretches of a text; no stretch for an empty text or one whose bytes do not come back."""
-        found = list(self.memory.of(self.stretches(text))) if text else []
-        return [] if None in found else found
+                        for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]
+        self.sizes_a, self.sizes_b = (np.array([len(token) for token in tokens]) for tokens in (self.bytes_a, self.bytes_b))
+        # An id as it is written after each sign: within a group, at its start, and between both sides.
+        self.written = [f"{sign}{i}" for sign, tokens in ((",", self.bytes_a), (";", self.bytes_a), (",", self.bytes_b), ("|", self.bytes_b))
+                        for i in range(len(tokens))]
+
+    def __call__(self, text: str | None) -> Aligned:
+        """Groups of a space and ``text``; none if the text is empty or either vocabulary does not give back its bytes."""
+        if not text:
+            return NOT_ALIGNED
+        a = np.frombuffer(self.encode_first(" " + text), "<u4").astype(np.int64)
+        ids = self.second.encode(text)
+        b, whole = np.array(ids), b" " + text.encode()
+        ends_a, ends_b = self.sizes_a[a].cumsum(), self.sizes_b[b].cumsum()
+        # A byte-level vocabulary has a token for every byte, so its tokens' total size tells.
+        if ends_a[-1] != len(whole) or b"".join(map(self.bytes_b.__getitem__, ids)) != whole:
+            return NOT_ALIGNED
+        last_a, last_b = common_ends(ends_a, ends_b)
+        return Aligned(self.write(a, b, last_a, last_b), len(a), len(b), a[last_a] << SECOND_BITS | b[last_b])
+
+    def write(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+        """All groups in order: the ids of one side up to its last rank, then those of the other."""
+        stops_a, stops_b = last_a + 1, last_b + 1
+        sizes_a, sizes_b = np.diff(stops_a, prepend=0), np.diff(stops_b, prepend=0)
+        codes_a, codes_b = a.copy(), b + 2 * len(self.bytes_a)
+        codes_a[stops_a - sizes_a] += len(self.bytes_a)
+        codes_b[stops_b - sizes_b] += len(self.bytes_b)
+        codes = np.empty(len(a) + len(b), np.int64)
+        codes[np.arange(len(a)) + np.repeat(stops_b - sizes_b, sizes_a)] = codes_a
+        codes[np.arange(len(b)) + np.repeat(stops_a, sizes_b)] = codes_b
+        return "".join(map(self.written.__getitem__, codes.tolist()))[1:]
 
 
 def align_texts(docs: DataFrame, vocabulary: bytes, model: bytes) -> DataFrame:
@@ -124,9 +134,8 @@ def align_texts(docs: DataFrame, vocabulary: bytes, model: bytes) -> DataFrame:
         aligner = per_worker(key, lambda: Aligner(vocabulary, model))
         for doc_id, text in rows:
             found = aligner(text)
-            pairs = Counter(chain.from_iterable(stretch.pairs for stretch in found))
-            yield (doc_id, sum(stretch.n_a for stretch in found), sum(stretch.n_b for stretch in found), pairs.total(),
-                   ";".join(stretch.groups for stretch in found), list(pairs), list(pairs.values()))
+            pairs, times = np.unique(found.pairs, return_counts=True)
+            yield doc_id, found.n_a, found.n_b, len(found.pairs), found.groups, pairs.tolist(), times.tolist()
 
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), align, ALIGNED)
 

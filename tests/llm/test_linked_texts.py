@@ -78,7 +78,8 @@ def test_ends_are_found_by_galloping():
     draw = random.Random(1)
     for _ in range(2000):
         a, b = (sorted(draw.sample(range(60), draw.randrange(40))) for _ in range(2))
-        assert alignment.common_ends(a, b) == [(a.index(x), b.index(x)) for x in a if x in b]
+        found = alignment.common_ends(np.array(a, int), np.array(b, int))
+        assert list(zip(*(ranks.tolist() for ranks in found))) == [(a.index(x), b.index(x)) for x in a if x in b]
 
 
 def whole_text_alignment():
@@ -117,13 +118,12 @@ def written(groups):
     return ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
 
 
-def test_stretches_align_as_whole_texts_do():
+def test_texts_align_as_the_libraries_say():
     expected = whole_text_alignment()
     aligner = alignment.Aligner(vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
-    assert aligner.parted
     texts = [*random_texts(3000), *(text for _, text in TEXTS), "a▁b", " a  b ", "x \n  y", "end ", "a;\r\n  b", "  "]
     for text in texts:
-        assert ";".join(stretch.groups for stretch in aligner(text)) == written(expected(text)), text
+        assert aligner(text).groups == written(expected(text)), text
 
 
 def test_links_are_counted_over_all_texts(spark):
