@@ -80,6 +80,13 @@ def test_profile_ingest_resumes(spark, odd):
     assert out.count() == again.count()
 
 
+@pytest.mark.parametrize("job,table,sql", [
+    (SM.stream_ingest_messages, "messages", M.PARSE_LABELLED_MESSAGES_SQL)], ids=lambda v: getattr(v, "__name__", ""))
+def test_table_stored_in_parts(spark, odd, table_dir, job, table, sql):
+    spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(f"{table_dir}/{table}.parquet")
+    _same(job(spark, table_dir), odd, sql)
+
+
 def test_scores_are_accurate(spark, data_root):
     out = SM.stream_score_messages(spark, f"{data_root}/sf0.01")
     acc = out.agg(F.avg((F.col("prediction") == F.col("is_spam")).cast("double"))).first()[0]
