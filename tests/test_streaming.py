@@ -88,6 +88,12 @@ def test_table_stored_in_parts(spark, odd, table_dir, job, table, sql):
     _same(job(spark, table_dir), odd, sql)
 
 
+def test_scores_are_accurate_for_a_table_stored_in_parts(spark, data_root, table_dir):
+    spark.read.parquet(f"{data_root}/sf0.01/messages.parquet").repartition(3).write.parquet(f"{table_dir}/messages.parquet")
+    out = SM.stream_score_messages(spark, table_dir)
+    assert out.count() and out.agg(F.avg((F.col("prediction") == F.col("is_spam")).cast("double"))).first()[0] >= 0.9
+
+
 def test_scores_are_accurate(spark, data_root):
     out = SM.stream_score_messages(spark, f"{data_root}/sf0.01")
     acc = out.agg(F.avg((F.col("prediction") == F.col("is_spam")).cast("double"))).first()[0]
