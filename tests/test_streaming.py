@@ -83,6 +83,7 @@ def test_profile_ingest_resumes(spark, odd):
 @pytest.mark.parametrize("job,table,sql", [
     (SM.stream_ingest_messages, "messages", M.PARSE_LABELLED_MESSAGES_SQL),
     (SM.stream_sender_hourly_counts, "messages", SM.STREAM_SENDER_HOURLY_COUNTS_SQL),
+    (SM.stream_spam_rate_hourly, "messages", SM.STREAM_SPAM_RATE_HOURLY_SQL),
     (SP.stream_profile_ingest, "profile_lines", P.LOAD_PROFILES_SQL)], ids=lambda v: getattr(v, "__name__", ""))
 def test_table_stored_in_parts(spark, odd, table_dir, job, table, sql):
     spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(f"{table_dir}/{table}.parquet")
