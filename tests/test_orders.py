@@ -42,6 +42,14 @@ def test_product_of_tiles_equals_the_whole_product(spark):
     assert tiles.packed(cells, 5, 5).count() <= 5 * 7 and tiles.times_transpose(cells.limit(0)).count() == 0
 
 
+def test_thinly_filled_tiles_are_multiplied_cell_by_cell(spark, monkeypatch):
+    # Every column has two cells, far apart: a tile for each pair of them would be nearly empty.
+    monkeypatch.setattr(tiles, "_products_of_tiles", lambda cells, tile: pytest.fail("tiles for single cells"))
+    cells = spark.range(400).selectExpr("explode(array(id, id + 100000)) i", "id j", "2D v")
+    found = tiles.times_transpose(cells)
+    assert found.count() == 1200 and found.filter("v = 4 and terms = 1").count() == 1200
+
+
 def test_larger_files_get_more_ranges(spark, table_dir, monkeypatch):
     spark.range(200_000).coalesce(1).write.parquet(f"{table_dir}/large")
     spark.range(10).coalesce(1).write.parquet(f"{table_dir}/small")
