@@ -17,7 +17,7 @@ from flintwork.operators import evaluation as ev
 from flintwork.operators import lemma_rules
 from flintwork.operators import text_features as tfeat
 from flintwork.operators.lookup import broadcast_if_small
-from flintwork.operators.ordering import running_max_before, top_k_per_group, with_positions
+from flintwork.operators.ordering import range_count, running_max_before, top_k_per_group, with_positions
 from flintwork.operators.spectrum import leading_spectrum
 from flintwork.session import checkpoint, output_path, read_table
 from flintwork.sources.messages import ParsedMessages, parse_labelled_messages
@@ -28,6 +28,10 @@ TEST_SHARE = 0.2
 SPAM_KEYWORDS = ["free", "win", "prize", "claim", "cash", "txt", "urgent"]
 
 
+# Stored bytes of messages whose terms are counted in one task; in memory their terms take a hundred times as much.
+COUNTED_BYTES = 4 << 20
+
+
 def parsed(spark: SparkSession, folder: str) -> ParsedMessages:
     return parse_labelled_messages(read_table(spark, folder, "messages"))
 
@@ -36,6 +40,12 @@ def valid_messages(spark: SparkSession, folder: str) -> DataFrame:
     return parsed(spark, folder).valid
 
 
+def messages_to_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid messages in parts of limited size, for jobs that hold the terms of a whole part in memory."""
+    messages = read_table(spark, folder, "messages")
+    return parse_labelled_messages(messages.repartition(range_count(messages, COUNTED_BYTES), "msg_id")).valid
+
+
 def parse_labelled_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """One row per usable msg_id: sent_at, sender, label, content and is_spam."""
     return valid_messages(spark, folder)
@@ -78,7 +88,7 @@ def message_lemmas(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each distinct white-space token per message."""
-    return tfeat.term_frequencies(message_whitespace_tokens(spark, folder))
+    return tfeat.term_frequencies(whitespace_token_rows(messages_to_count(spark, folder)))
 
 
 def message_tfidf(spark: SparkSession, folder: str) -> DataFrame:

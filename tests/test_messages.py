@@ -1,4 +1,5 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,3 +60,13 @@ def test_stratified_split_is_stable_and_balanced(spark, data_root):
     assert a.exceptAll(b).count() == 0
     for label, n, test in a.groupBy("is_spam").agg(F.count("*"), F.count_if(F.col("split") == "test")).collect():
         assert abs(test / n - 0.2) <= 4 * math.sqrt(0.16 / n)
+
+
+@pytest.mark.parametrize("job", [
+    M.message_term_frequencies,
+], ids=lambda j: j.__name__)
+def test_terms_are_counted_in_parts_of_limited_size(spark, sf_mid, monkeypatch, job):
+    monkeypatch.setattr(M, "COUNTED_BYTES", 10_000)
+    plan = job(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
+    parts = re.findall(r"hashpartitioning\(msg_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert parts and all(int(n) >= 50 for n in parts)
