@@ -65,6 +65,7 @@ def test_stratified_split_is_stable_and_balanced(spark, data_root):
 @pytest.mark.parametrize("job", [
     M.message_term_frequencies,
     M.message_tf_normalize,
+    M.message_term_matrix,
 ], ids=lambda j: j.__name__)
 def test_terms_are_counted_in_parts_of_limited_size(spark, sf_mid, monkeypatch, job):
     monkeypatch.setattr(M, "COUNTED_BYTES", 10_000)
