@@ -4,8 +4,11 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from flintwork.ml.decomposition import sparse_components
 from flintwork.operators import evaluation, sentences
 from flintwork.plans import embeddings, messages, profiles
 from flintwork.session import read_table
@@ -32,6 +35,24 @@ def test_spectrum_equals_a_full_decomposition(spark, sf_small, table_dir):
     assert messages.term_spectrum(valid.limit(0), f"{table_dir}/none").count() == 0
 
 
+@pytest.mark.parametrize("rows, size, filled", [(900, 400, 30), (900, 400, 0), (60, 300, 5), (40, 6, 3)])
+def test_sparse_components_equal_a_full_decomposition(spark, rows, size, filled):
+    draw = np.random.default_rng(7)
+    matrix = np.zeros((rows, size))
+    for row in matrix[:-1]:
+        places = draw.choice(size, draw.integers(0, filled + 1), replace=False)
+        row[places] = draw.random(len(places)) * (1 + 9 / (1 + places))
+    vectors = [(i, Vectors.sparse(size, [(int(j), float(row[j])) for j in np.flatnonzero(row)])) for i, row in enumerate(matrix)]
+    frame = spark.createDataFrame(vectors, StructType().add("id", "integer").add("v", VectorUDT())).repartition(3)
+    found = sparse_components(frame, "v", size, 10)
+    exact = np.linalg.eigvalsh(np.cov(matrix.T))[::-1][:10]
+    assert np.allclose(found.eigenvalues, exact, rtol=1e-6, atol=1e-9)
+    assert np.isclose(found.total_variance, np.trace(np.cov(matrix.T)))
+    scores = np.array([row.scores for row in found.project(frame, "v", ["id"]).orderBy("id").collect()])
+    assert np.allclose(scores, (matrix - matrix.mean(0)) @ found.loadings)
+    assert np.allclose(np.cov(scores.T), np.diag(exact), atol=1e-6 * max(exact[0], 1e-3))
+
+
 def test_interval_matches_resampled_rows(spark):
     draw = np.random.default_rng(5)
     label = (draw.random(400) < 0.3).astype(int)
