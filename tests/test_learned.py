@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flintwork.ml.decomposition import sparse_components
-from flintwork.operators import evaluation, sentences
+from flintwork.operators import evaluation, sentences, spectrum
 from flintwork.plans import embeddings, messages, profiles
 from flintwork.session import read_table
 from flintwork.sources import avro_schema, json_schema
@@ -35,6 +35,23 @@ def test_spectrum_equals_a_full_decomposition(spark, sf_small, table_dir):
     assert messages.term_spectrum(valid.limit(0), f"{table_dir}/none").count() == 0
 
 
+def test_spectrum_of_a_matrix_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(spectrum, "PART", 500)
+    draw = np.random.default_rng(3)
+    matrix = np.where(draw.random((301, 1500)) < 0.02, draw.random((301, 1500)) / (0.02 + np.arange(1500) / 1500), 0)
+    matrix[7] = 0
+    cells = spark.createDataFrame([(int(i), int(j), float(matrix[i, j])) for i, j in zip(*np.nonzero(matrix))], "i long, j long, v double")
+    found = spectrum.leading_spectrum(cells, *matrix.shape, 10)
+    matrix -= matrix.mean(0)
+    exact = np.linalg.svd(matrix, compute_uv=False)
+    assert np.allclose(found.singular_values, exact[:10], rtol=1e-3)
+    assert np.isclose(found.total, (exact**2).sum())
+    placed = dict(found.coordinates.collect())
+    coordinates = np.array([placed.get(i, found.of_empty_rows) for i in range(len(matrix))])
+    assert np.allclose(np.linalg.norm(coordinates, axis=0), found.singular_values)
+    assert np.allclose(coordinates.sum(0), 0, atol=1e-6)
+
+
 @pytest.mark.parametrize("rows, size, filled", [(900, 400, 30), (900, 400, 0), (60, 300, 5), (40, 6, 3)])
 def test_sparse_components_equal_a_full_decomposition(spark, rows, size, filled):
     draw = np.random.default_rng(7)
