@@ -74,3 +74,15 @@ def test_terms_are_counted_in_parts_of_limited_size(spark, sf_mid, monkeypatch,
     plan = job(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
     parts = re.findall(r"hashpartitioning\(msg_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan)
     assert parts and all(int(n) >= 50 for n in parts)
+
+
+@pytest.mark.parametrize("job", [M.message_term_matrix, M.message_tfidf], ids=lambda j: j.__name__)
+def test_counts_are_not_sorted_to_meet_their_terms(spark, sf_small, job):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, usual)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
